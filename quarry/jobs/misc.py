@@ -1,0 +1,173 @@
+"""Runnable jobs for payments, people, ratings, weather, graph, text and logs.
+
+Each takes a session and the folder holding the tables and returns the
+result DataFrame; jobs that also save output write to a new folder under
+the session's shared checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quarry.plans import graph, logs, payments, people, ratings, text, weather
+from quarry.session import fresh_path
+from quarry.sources.files import read_lines, write_json, write_lines, write_pairs
+from quarry.sources.tables import load_table
+
+
+# ---------------------------------------------------------------- payments
+
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.clean_payments(load_table(spark, folder, "payment_records"))
+
+
+def payments_clean(spark: SparkSession, folder: str, report_rows: int = 20) -> DataFrame:
+    """Clean the export, report unreadable amounts, cache and save the cleaned rows as JSON Lines."""
+    raw = load_table(spark, folder, "payment_records")
+    payments.unreadable_amounts(raw).orderBy("amount_text").show(report_rows, truncate=False)
+    clean = payments.clean_payments(raw).cache()
+    write_json(clean, fresh_path(spark, "payments-clean"), mode="overwrite")
+    return clean
+
+
+def large_payment_natures(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.large_payment_natures(_clean(spark, folder))
+
+
+def top_natures_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.top_natures_by_count(_clean(spark, folder))
+
+
+def top_natures_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.top_natures_by_amount(_clean(spark, folder))
+
+
+def top_specialties_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.top_specialties_by_amount(_clean(spark, folder))
+
+
+def payer_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payer_totals_by_month(_clean(spark, folder))
+
+
+# ---------------------------------------------------------------- people, ratings, weather
+
+def people_in_age_range(spark: SparkSession, folder: str) -> DataFrame:
+    return people.people_in_age_range(load_table(spark, folder, "people"))
+
+
+def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.rating_histogram(load_table(spark, folder, "movie_ratings"))
+
+
+def movie_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.movie_popularity(load_table(spark, folder, "movie_ratings"))
+
+
+def title_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.title_dictionary(load_table(spark, folder, "movie_titles"))
+
+
+def movie_popularity_titled(spark: SparkSession, folder: str) -> DataFrame:
+    titles = ratings.title_dictionary(load_table(spark, folder, "movie_titles"))
+    return ratings.movie_popularity_titled(load_table(spark, folder, "movie_ratings"), titles)
+
+
+def station_min_reading(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.station_min_reading(load_table(spark, folder, "station_readings"))
+
+
+def station_min_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.station_min_fahrenheit(load_table(spark, folder, "station_readings"))
+
+
+def station_max_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.station_max_fahrenheit(load_table(spark, folder, "station_readings"))
+
+
+# ---------------------------------------------------------------- graph
+
+def _links(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "hero_links")
+
+
+def _names(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "hero_names")
+
+
+def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.node_degrees(_links(spark, folder))
+
+
+def node_names(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.node_names(_names(spark, folder))
+
+
+def named_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.named_degrees(_links(spark, folder), _names(spark, folder))
+
+
+def most_connected_named(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.most_connected_named(_links(spark, folder), _names(spark, folder))
+
+
+def most_connected(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.most_connected(_links(spark, folder), _names(spark, folder))
+
+
+def hero_lines_for_top_node(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.hero_lines_for_top_node(_links(spark, folder))
+
+
+# ---------------------------------------------------------------- text and logs
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "text_files")
+
+
+def count_words(spark: SparkSession, folder: str) -> DataFrame:
+    return text.count_words(text.file_lines(_files(spark, folder)))
+
+
+def comma_token_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Count comma tokens over all lines and save them as ``(token,count)`` text lines."""
+    counts = text.comma_token_counts(text.file_lines(_files(spark, folder))).cache()
+    write_pairs(counts, out or fresh_path(spark, "comma-token-counts"), "token", "count", mode="error")
+    return counts
+
+
+def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return text.clean_corpus(_files(spark, folder))
+
+
+def inverted_index(spark: SparkSession, folder: str, view: str = "inverted_index") -> DataFrame:
+    """Build the index and register it as a SQL view."""
+    index = text.inverted_index(_files(spark, folder))
+    index.createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+def top_location_per_word(spark: SparkSession, folder: str) -> DataFrame:
+    return text.top_location_per_word(_files(spark, folder))
+
+
+def posting_strings(spark: SparkSession, folder: str) -> DataFrame:
+    return text.posting_strings(_files(spark, folder))
+
+
+def most_frequent_word(spark: SparkSession, folder: str) -> DataFrame:
+    return text.most_frequent_word(_files(spark, folder))
+
+
+def log_level_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Count lines mentioning ERROR or INFO by their fifth hyphen field and save them as text."""
+    counts = logs.log_level_counts(load_table(spark, folder, "log_lines")).cache()
+    write_pairs(counts, out or fresh_path(spark, "log-level-counts"), "field", "count", mode="error")
+    return counts
+
+
+def copy_text_dataset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Copy log lines to a plain text folder (failing if it exists) and read the copy back."""
+    path = out or fresh_path(spark, "log-lines-copy")
+    write_lines(load_table(spark, folder, "log_lines"), path, "value", mode="error")
+    return read_lines(spark, path)
