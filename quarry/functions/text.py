@@ -21,7 +21,11 @@ ASCII_WORD = "[A-Za-z0-9_]+"
 # parentheses, apostrophe, double quote, comma, full stop and asterisk.
 CLEAN_DELETED = "\ufeff\r\n()'\",.*"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    """An empty ``array<string>``."""
+    return F.array().cast("array<string>")
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -39,7 +43,7 @@ def jvm_split(c: ColumnOrName, pattern: str) -> Column:
     stripped = F.regexp_replace(s, f"(?:{pattern})+\\z", "")
     return (
         F.when(s == "", F.array(F.lit("")))
-        .when(stripped == "", EMPTY_STRINGS)
+        .when(stripped == "", empty_strings())
         .otherwise(F.split(stripped, pattern, -1))
     )
 
@@ -56,7 +60,7 @@ def text_lines(c: ColumnOrName) -> Column:
     no lines; carriage returns stay part of their line.
     """
     s = _col(c)
-    return F.when(s == "", EMPTY_STRINGS).otherwise(
+    return F.when(s == "", empty_strings()).otherwise(
         F.split(F.regexp_replace(s, "\n\\z", ""), "\n", -1)
     )
 
