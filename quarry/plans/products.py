@@ -23,7 +23,11 @@ from quarry.operators.ranking import (
 SHORT_COLUMNS = ["product_id", "category_id", "product_name", "product_price"]
 ALL_COLUMNS = ["product_id", "category_id", "product_name", "product_description", "product_price", "product_image"]
 
-_PRICE_DESC = [F.col("product_price").desc(), F.col("product_id").asc()]
+
+
+def _price_desc():
+    """Price descending, ties by product id ascending."""
+    return [F.col("product_price").desc(), F.col("product_id").asc()]
 
 
 def priced(products: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def priced(products: DataFrame) -> DataFrame:
 
 def max_priced_product(products: DataFrame) -> DataFrame:
     """The product with the highest price; ties to the smallest id."""
-    return top_k(priced(products).select(*ALL_COLUMNS), _PRICE_DESC, 1, rank_col=None)
+    return top_k(priced(products).select(*ALL_COLUMNS), _price_desc(), 1, rank_col=None)
 
 
 MAX_PRICED_PRODUCT_SQL = """SELECT product_id, category_id, product_name, product_description, product_price, product_image
@@ -41,7 +45,7 @@ FROM products WHERE product_price IS NOT NULL ORDER BY product_price DESC, produ
 
 def top_k_products_by_price(products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most expensive products, ranked from 1."""
-    head = top_k(priced(products).select(*SHORT_COLUMNS), _PRICE_DESC, k)
+    head = top_k(priced(products).select(*SHORT_COLUMNS), _price_desc(), k)
     return head.select(F.col("rank").cast("int").alias("rank"), *SHORT_COLUMNS)
 
 
@@ -64,7 +68,7 @@ ORDER BY product_price, product_id LIMIT 5"""
 
 def top_n_products_per_category(products: DataFrame, n: int = 2) -> DataFrame:
     """At most ``n`` products per category, highest price first, ties by id."""
-    return top_n_per_group(priced(products).select(*SHORT_COLUMNS), ["category_id"], _PRICE_DESC, n)
+    return top_n_per_group(priced(products).select(*SHORT_COLUMNS), ["category_id"], _price_desc(), n)
 
 
 TOP_N_PRODUCTS_PER_CATEGORY_SQL = """SELECT product_id, category_id, product_name, product_price FROM (
@@ -201,3 +205,9 @@ def quarantine_malformed_products(products: DataFrame, clean_path: str, quaranti
     flagged.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("error").parquet(clean_path)
     flagged.where(F.col("reject_reason").isNotNull()).write.mode("error").parquet(quarantine_path)
     return flagged.select("product_id", "product_name", "product_price", "reject_reason")
+
+
+# Layout jobs keep every source row unchanged.
+PRODUCTS_SORTED_WITHIN_CATEGORY_SQL = """SELECT product_id, category_id, product_name, product_description,
+product_price, product_image FROM products"""
+PRODUCTS_DISTRIBUTED_BY_CATEGORY_SQL = "SELECT product_id, category_id, product_name, product_price FROM products"

@@ -555,3 +555,23 @@ def orders_clustered_by_customer(orders: DataFrame, n: int = 8, by: str = "range
 def sample_orders(orders: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable sample of ``n`` distinct orders."""
     return sample_rows(distinct_orders(orders), "order_id", n, seed)
+
+
+ORDER_COGROUP_SQL = _DEDUP + """, s AS (SELECT order_id, [order_status] AS statuses FROM o),
+i AS (SELECT order_id, list(item_id ORDER BY item_id) AS item_ids FROM l GROUP BY order_id)
+SELECT COALESCE(s.order_id, i.order_id) AS order_id, COALESCE(s.statuses, []::VARCHAR[]) AS statuses,
+       COALESCE(i.item_ids, []::BIGINT[]) AS item_ids FROM s FULL JOIN i ON s.order_id = i.order_id"""
+
+NESTED_ORDER_RECORDS_SQL = _DEDUP + """, n AS (
+  SELECT order_id, list(struct_pack(item_id := item_id, product_id := product_id, quantity := quantity,
+                                    subtotal := subtotal) ORDER BY item_id) AS lines FROM l GROUP BY order_id)
+SELECT o.order_id, struct_pack(order_date := o.order_date, customer_id := o.customer_id,
+                               order_status := o.order_status) AS header,
+       COALESCE(n.lines, []) AS lines
+FROM o LEFT JOIN n ON o.order_id = n.order_id"""
+
+ORDERS_SORTED_BY_ID_SQL = """SELECT ROW_NUMBER() OVER (ORDER BY order_id, order_date, customer_id NULLS FIRST, order_status) AS pos,
+order_id, order_date, customer_id, order_status FROM shop_orders"""
+
+# Layout jobs keep every source row unchanged.
+ORDERS_CLUSTERED_BY_CUSTOMER_SQL = "SELECT order_id, order_date, customer_id, order_status FROM shop_orders"
