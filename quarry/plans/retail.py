@@ -32,8 +32,16 @@ l AS (SELECT DISTINCT item_id, order_id, product_id, quantity, subtotal FROM ord
 _MONEY_SUM = "CAST(SUM(CAST({} AS DECIMAL(18,2))) AS DOUBLE)"
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    return one_per_key(orders.select(*ORDER_COLUMNS), "order_id")
+def distinct_orders(orders: DataFrame, *cols: str) -> DataFrame:
+    """One row per order with ``cols`` (all order columns by default).
+
+    Copies of an order are exact, so a distinct over the needed columns is one
+    row per order id; it runs as a hash aggregate on its keys with map-side
+    partial de-duplication, where keeping text columns through ``first`` would
+    force a sort-based aggregate.
+    """
+    wanted = [c for c in (cols or ORDER_COLUMNS[1:]) if c != "order_id"]
+    return orders.select("order_id", *wanted).distinct()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def per_order_totals(lines: DataFrame) -> DataFrame:
 
 def _orders_with_totals(orders: DataFrame, lines: DataFrame, *order_cols: str) -> DataFrame:
     """Per-order totals joined to their order's columns (inner join)."""
-    o = distinct_orders(orders).select("order_id", *order_cols)
+    o = distinct_orders(orders, *order_cols)
     return per_order_totals(lines).join(o, "order_id", "inner")
 
 
@@ -122,7 +130,7 @@ def daily_revenue_and_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def daily_order_counts_joined(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The same figures as ``daily_revenue_and_orders``, as a join of two per-date tables."""
-    joined = distinct_lines(lines).join(distinct_orders(orders).select("order_id", "order_date"), "order_id")
+    joined = distinct_lines(lines).join(distinct_orders(orders, "order_date"), "order_id")
     counts = joined.groupBy("order_date").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines")
     )
@@ -221,13 +229,20 @@ def _customer_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def top_customer_per_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per order date, the customer with the highest revenue; ties to the smallest id."""
+def _tied_top_customers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     cand = _customer_candidates(orders, lines)
-    best = F.struct(F.col("revenue"), (-F.col("customer_id")).alias("neg_id"))
-    return cand.groupBy("order_date").agg(
-        F.max_by("customer_id", best).alias("customer_id"),
-        as_double(F.max("revenue")).alias("revenue"),
+    best = cand.groupBy("order_date").agg(F.max("revenue").alias("revenue"))
+    return cand.join(best, ["order_date", "revenue"], "left_semi")
+
+
+def top_customer_per_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order date, the customer with the highest revenue; ties to the smallest id.
+
+    Taken from the (small) set of tied leaders, so every step is a hash
+    aggregate or a join rather than an arg-max over all customers of a day.
+    """
+    return _tied_top_customers(orders, lines).groupBy("order_date").agg(
+        F.min("customer_id").alias("customer_id"), as_double(F.max("revenue")).alias("revenue")
     )
 
 
@@ -248,9 +263,7 @@ def top_customers_with_ties(orders: DataFrame, lines: DataFrame) -> DataFrame:
     The daily maximum is an aggregate joined back on (date, revenue), so a busy
     day is never gathered into one task as a window partition would be.
     """
-    cand = _customer_candidates(orders, lines)
-    best = cand.groupBy("order_date").agg(F.max("revenue").alias("revenue"))
-    return cand.join(best, ["order_date", "revenue"], "left_semi").select(
+    return _tied_top_customers(orders, lines).select(
         "order_date", "customer_id", as_double("revenue").alias("revenue")
     )
 
@@ -283,7 +296,7 @@ def large_cancelled_orders(orders: DataFrame, lines: DataFrame, status: str = "C
     subquery, computed once and attached to every row without a single-task
     window or a cross join.
     """
-    o = distinct_orders(orders.where(F.col("order_status") == F.lit(status))).select("order_id")
+    o = orders.where(F.col("order_status") == F.lit(status)).select("order_id").distinct()
     totals = per_order_totals(lines).join(o, "order_id", "inner")
     big = totals.where(F.col("revenue") >= F.lit(min_total).cast("decimal(20,2)")).select(
         "order_id", as_double("revenue").alias("total")
@@ -480,7 +493,7 @@ def revenue_by_date_and_product(orders: DataFrame, lines: DataFrame, products: D
     Lines are first summed per (date, product id), so the product join sees one
     row per product and day however hot a product is; names are grouped after.
     """
-    dated = distinct_lines(lines).join(distinct_orders(orders).select("order_id", "order_date"), "order_id")
+    dated = distinct_lines(lines).join(distinct_orders(orders, "order_date"), "order_id")
     per_product = dated.groupBy("order_date", "product_id").agg(money_sum("subtotal").alias("revenue"))
     named = per_product.join(products.select("product_id", "product_name"), "product_id")
     return (
@@ -498,7 +511,7 @@ GROUP BY o.order_date, p.product_name ORDER BY total DESC NULLS LAST, o.order_da
 
 def customer_category_interactions(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Number of order lines per customer and product category, as ``rating``."""
-    cust = distinct_orders(orders).where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    cust = distinct_orders(orders.where(F.col("customer_id").isNotNull()), "customer_id")
     per_product = (
         distinct_lines(lines).join(cust, "order_id")
         .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
