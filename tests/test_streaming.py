@@ -67,14 +67,16 @@ def stamp(t):
 
 
 def test_watermark_drops_late_rows(spark, scratch):
-    # Made-up log lines; the event time is written at the start of each line.
+    # Late rows are judged against the watermark of the previous batch, so the
+    # early line comes in the third batch, after the watermark has moved twice.
     early = T0
     late = T0 + datetime.timedelta(hours=1)
+    later = T0 + datetime.timedelta(hours=2)
     _write(spark, f"{scratch}/src", "b1", [(late, stamp(late))])
-    _write(spark, f"{scratch}/src", "b2", [(late, stamp(early)), (late + datetime.timedelta(hours=1),
-                                                                    stamp(late + datetime.timedelta(hours=1)))])
+    _write(spark, f"{scratch}/src", "b2", [(later, stamp(later))])
+    _write(spark, f"{scratch}/src", "b3", [(later, stamp(early)), (later, stamp(later + datetime.timedelta(hours=1)))])
     paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk", f"{scratch}/sink", max_files_per_trigger=1)
     out = jobs.stream_word_counts_with_watermark(spark, paths, trigger={"availableNow": True}, show_rows=0)
     starts = {r["window_start"] for r in out.collect()}
     assert early not in starts
-    assert late in starts
+    assert {late, later} <= starts
