@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,21 +22,37 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH = "batch_id"
 
 
+# State of stream aggregations lives in RocksDB (off the JVM heap, spilling to
+# local disk, checkpointed with the query) unless the session names another
+# provider: the state of unbounded counts outgrows executor memory at scale.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def folder_writer(sink: str, show_rows: int = 10):
-    """A ``foreachBatch`` function: print the first rows, then save the batch to its own folder."""
+    """A ``foreachBatch`` function: save the batch to its own folder, then print its first rows.
+
+    The batch is computed once, by the write; the printed rows are read back
+    from the saved folder.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if show_rows:
-                batch.show(show_rows, truncate=False)
-            batch.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
-        finally:
-            batch.unpersist()
+        path = f"{sink}/{BATCH}={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if show_rows:
+            batch.sparkSession.read.parquet(path).show(show_rows, truncate=False)
 
     return write
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a provider."""
+    current = spark.conf.get(PROVIDER_KEY, None)
+    if current in (None, "", DEFAULT_PROVIDER):
+        spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "update",
                   trigger: dict | None = None, show_rows: int = 10, name: str | None = None
                   ) -> StreamingQuery:
@@ -48,6 +63,7 @@ def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: st
     then waits for the query to finish).
     """
     trig = trigger or {"processingTime": "40 seconds"}
+    use_rocksdb_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(folder_writer(sink, show_rows)).trigger(**trig))
     if name:
