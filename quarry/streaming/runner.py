@@ -58,9 +58,10 @@ def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: st
                   ) -> StreamingQuery:
     """Start ``stream`` writing each micro-batch to ``sink`` with progress in ``checkpoint``.
 
-    ``trigger`` defaults to a fixed processing-time interval; pass
-    ``{"availableNow": True}`` to process what has arrived and stop (the call
-    then waits for the query to finish).
+    ``trigger`` defaults to a fixed processing-time interval; the call returns
+    once the data available at start has been processed, and the query keeps
+    running. Pass ``{"availableNow": True}`` to process what has arrived and
+    stop (the call then waits for the query to finish).
     """
     trig = trigger or {"processingTime": "40 seconds"}
     use_rocksdb_state(stream.sparkSession)
@@ -71,6 +72,8 @@ def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: st
     query = writer.start()
     if trig.get("availableNow") or trig.get("once"):
         query.awaitTermination()
+    else:
+        query.processAllAvailable()
     return query
 
 

@@ -80,3 +80,14 @@ def test_watermark_drops_late_rows(spark, scratch):
     starts = {r["window_start"] for r in out.collect()}
     assert early not in starts
     assert {late, later} <= starts
+
+
+def test_processing_time_trigger_keeps_running(spark, scratch):
+    _write(spark, f"{scratch}/src", "b1", [(T0, "a b a")])
+    paths = _paths(scratch)
+    out = jobs.stream_running_word_counts(spark, paths, trigger={"processingTime": "1 second"}, show_rows=0)
+    assert as_set(out.collect()) == [("a", 2), ("b", 1)]
+    active = [q for q in spark.streams.active if q.isActive]
+    assert active
+    for q in active:
+        q.stop()
