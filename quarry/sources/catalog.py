@@ -17,3 +17,10 @@ def insert_into(df: DataFrame, name: str) -> None:
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
+
+
+def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword and run ``sql`` over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -98,3 +98,13 @@ def read_last_batch(spark: SparkSession, sink: str) -> DataFrame:
     df = spark.read.parquet(sink)
     last = df.select(F.max(BATCH)).scalar()
     return df.where(F.col(BATCH) == last).drop(BATCH)
+
+
+def to_console(stream: DataFrame, rows: int = 10, output_mode: str = "update", checkpoint: str | None = None,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of each batch's result on the console."""
+    writer = stream.writeStream.format("console").option("numRows", rows).option("truncate", False) \
+        .outputMode(output_mode).trigger(**(trigger or {"processingTime": "40 seconds"}))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
