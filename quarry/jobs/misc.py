@@ -21,12 +21,20 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return payments.clean_payments(load_table(spark, folder, "payment_records"))
 
 
-def payments_clean(spark: SparkSession, folder: str, report_rows: int = 20) -> DataFrame:
-    """Clean the export, report unreadable amounts, cache and save the cleaned rows as JSON Lines."""
+def payments_clean(spark: SparkSession, folder: str, report_rows: int = 20, url: str | None = None,
+                   properties: dict[str, str] | None = None, table: str = "payment") -> DataFrame:
+    """Clean the export, report unreadable amounts, cache the cleaned rows, save them as JSON
+    Lines and append them to database table ``payment`` (an in-process database when no URL is given)."""
+    from quarry.jobs.storage import embedded_database
+    from quarry.sources.jdbc import write_jdbc
+
     raw = load_table(spark, folder, "payment_records")
     payments.unreadable_amounts(raw).orderBy("amount_text").show(report_rows, truncate=False)
     clean = payments.clean_payments(raw).cache()
     write_json(clean, fresh_path(spark, "payments-clean"), mode="overwrite")
+    if url is None:
+        url, properties = embedded_database()
+    write_jdbc(clean, url, table, "append", properties)
     return clean
 
 
@@ -73,6 +81,15 @@ def movie_popularity_titled(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.movie_popularity_titled(load_table(spark, folder, "movie_ratings"), titles)
 
 
+def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    titles = ratings.title_dictionary(load_table(spark, folder, "movie_titles"))
+    return ratings.movie_rating_stats(load_table(spark, folder, "movie_ratings"), titles)
+
+
+def friends_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return people.friends_by_age(load_table(spark, folder, "people"))
+
+
 def station_min_reading(spark: SparkSession, folder: str) -> DataFrame:
     return weather.station_min_reading(load_table(spark, folder, "station_readings"))
 

@@ -19,3 +19,24 @@ def people_in_age_range(people: DataFrame, lo: int = 13, hi: int = 19, view: str
 
 
 PEOPLE_IN_AGE_RANGE_SQL = "SELECT id, name, age, num_friends FROM people WHERE age BETWEEN 13 AND 19"
+
+
+def friends_by_age(people: DataFrame) -> DataFrame:
+    """Per age: number of people and their mean number of friends (rounded half up to 2 places).
+
+    People without an age are left out; rows by age.
+    """
+    from pyspark.sql import functions as F
+
+    aged = people.where(F.col("age").isNotNull())
+    return aged.groupBy("age").agg(
+        F.count(F.lit(1)).alias("people"),
+        F.round(F.sum("num_friends").cast("decimal(38,0)") / F.count(F.lit(1)), 2).cast("double")
+        .alias("avg_friends"),
+    ).orderBy("age")
+
+
+# Half-up rounding of an exact mean: floor((200 * total + n) / (2 * n)) / 100 for non-negative totals.
+FRIENDS_BY_AGE_SQL = """SELECT age, CAST(COUNT(*) AS BIGINT) AS people,
+  CAST(FLOOR((200 * SUM(num_friends) + COUNT(*)) / (2 * COUNT(*))) AS DOUBLE) / 100 AS avg_friends
+FROM people WHERE age IS NOT NULL GROUP BY age ORDER BY age"""

@@ -130,3 +130,18 @@ def test_people_range_inclusive(spark):
                                "id bigint, name string, age int, num_friends int")
     assert sorted(r["id"] for r in people.people_in_age_range(df).collect()) == [1, 2]
     assert sorted(r["id"] for r in people.people_in_age_range(df, 19, 20).collect()) == [2, 3]
+
+
+def test_friends_by_age(spark):
+    df = spark.createDataFrame([(1, "a", 20, 3), (2, "b", 20, 4), (3, "c", None, 9), (4, "d", 30, 0)],
+                               "id bigint, name string, age int, num_friends int")
+    assert [tuple(r) for r in people.friends_by_age(df).collect()] == [(20, 2, 3.5), (30, 1, 0.0)]
+
+
+def test_movie_rating_stats(spark):
+    rates = spark.createDataFrame([(1, 1, 5, 0), (2, 1, 4, 0), (3, 1, 4, 0), (1, 2, 1, 0)],
+                                  "user_id bigint, movie_id bigint, rating int, rated_at bigint")
+    titles = spark.createDataFrame([(1, "One")], "movie_id bigint, title string")
+    rows = [tuple(r) for r in ratings.movie_rating_stats(rates, titles).collect()]
+    assert rows == [(1, "One", 3, 4.33), (2, None, 1, 1.0)]
+    assert len(ratings.movie_rating_stats(rates, titles, min_ratings=2).collect()) == 1
