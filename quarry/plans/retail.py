@@ -25,7 +25,7 @@ from quarry.operators.sampling import sample_rows
 ORDER_COLUMNS = ["order_id", "order_date", "customer_id", "order_status"]
 LINE_COLUMNS = ["item_id", "product_id", "quantity", "subtotal"]
 
-# Shared SQL prelude of the reference queries: one row per order and per line.
+# Shared prelude of the check queries: one row per order and per line.
 _DEDUP = """WITH o AS (SELECT DISTINCT order_id, order_date, customer_id, order_status FROM shop_orders),
 l AS (SELECT DISTINCT item_id, order_id, product_id, quantity, subtotal FROM order_lines)
 """
