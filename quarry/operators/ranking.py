@@ -49,7 +49,9 @@ def max_rows_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos") -> DataFrame:
     """Globally sort ``df`` and number the rows 1..n without a single-task window.
 
-    The sorted result is checkpointed to the shared checkpoint folder (a fixed
+    A row id is the last sort key, so rows equal in every key (re-sent copies,
+    which stay adjacent) can still be split across range partitions. The
+    sorted result is checkpointed to the shared checkpoint folder (a fixed
     partitioning that survives executor loss); per-partition row counts (one
     row per partition) give each partition its starting offset, and each row
     adds its index within the partition. The output keeps the sorted order.
@@ -58,7 +60,8 @@ def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos")
     from quarry.session import shared_dir
 
     shared_dir(spark)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = df.withColumn("_row", F.monotonically_increasing_id())
+    ordered = tagged.orderBy(*order, F.col("_row")).checkpoint(eager=True)
     local = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )

@@ -13,10 +13,10 @@ a hot product or customer is folded by map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import as_double, money, money_sum, round_half_up
+from quarry.functions.numbers import as_double, money_sum, round_half_up
 from quarry.operators.layout import cluster_by_key
 from quarry.operators.ranking import top_n_per_group, with_position
 from quarry.operators.relational import one_per_key, union_all
@@ -238,11 +238,14 @@ def _tied_top_customers(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def top_customer_per_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order date, the customer with the highest revenue; ties to the smallest id.
 
-    Taken from the (small) set of tied leaders, so every step is a hash
-    aggregate or a join rather than an arg-max over all customers of a day.
+    One arg-max per date, partially aggregated in each task before the shuffle,
+    so a busy day sends one row per task rather than all its customers.
     """
-    return _tied_top_customers(orders, lines).groupBy("order_date").agg(
-        F.min("customer_id").alias("customer_id"), as_double(F.max("revenue")).alias("revenue")
+    cand = _customer_candidates(orders, lines)
+    best = F.struct(F.col("revenue"), (-F.col("customer_id")).alias("neg_id"))
+    return cand.groupBy("order_date").agg(
+        F.max_by("customer_id", best).alias("customer_id"),
+        as_double(F.max("revenue")).alias("revenue"),
     )
 
 
