@@ -1,6 +1,7 @@
 """Command-line entry points for the jobs that run over raw files.
 
-    spark-submit -m quarry.cli <job> <arguments>      (or: python -m quarry.cli ...)
+    spark-submit --py-files quarry.zip quarry/cli.py <job> <arguments>
+    python -m quarry.cli <job> <arguments>            (with the package on the Python path)
 
 Jobs:
   comma-token-counts INPUT OUTPUT      count comma tokens of text lines; write (token,count) lines
