@@ -58,6 +58,10 @@ def payer_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payer_totals_by_month(_clean(spark, folder))
 
 
+def payments_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payments_by_state(load_table(spark, folder, "payment_records"))
+
+
 # ---------------------------------------------------------------- people, ratings, weather
 
 def people_in_age_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +106,10 @@ def station_max_fahrenheit(spark: SparkSession, folder: str) -> DataFrame:
     return weather.station_max_fahrenheit(load_table(spark, folder, "station_readings"))
 
 
+def station_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.station_temperature_range(load_table(spark, folder, "station_readings"))
+
+
 # ---------------------------------------------------------------- graph
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:

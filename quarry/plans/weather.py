@@ -44,3 +44,29 @@ def station_max_fahrenheit(readings: DataFrame) -> DataFrame:
 STATION_MAX_FAHRENHEIT_SQL = """SELECT station, CAST(MAX(reading) * 0.18 + 32 AS DOUBLE) AS max_f,
   station || ' maximum temperature ' || printf('%.2f', CAST(MAX(reading) AS DECIMAL(12,0)) * 0.18 + 32) || ' F' AS report
 FROM station_readings WHERE kind = 'TMAX' GROUP BY station ORDER BY station"""
+
+
+def station_temperature_range(readings: DataFrame) -> DataFrame:
+    """Per station and year: lowest TMIN and highest TMAX in degrees Fahrenheit (exact).
+
+    Null readings are ignored; a station-year without a TMIN (or TMAX) reading gets null there.
+    Rows by station, then year.
+    """
+    year = F.substring("obs_date", 1, 4)
+    kinds = readings.where(F.col("kind").isin("TMIN", "TMAX")).select(
+        "station", year.alias("year"),
+        F.when(F.col("kind") == "TMIN", F.col("reading")).alias("tmin"),
+        F.when(F.col("kind") == "TMAX", F.col("reading")).alias("tmax"),
+    )
+    agg = kinds.groupBy("station", "year").agg(F.min("tmin").alias("lo"), F.max("tmax").alias("hi"))
+    return agg.select(
+        "station", "year",
+        tenths_celsius_to_fahrenheit("lo").cast("double").alias("min_f"),
+        tenths_celsius_to_fahrenheit("hi").cast("double").alias("max_f"),
+    ).orderBy("station", "year")
+
+
+STATION_TEMPERATURE_RANGE_SQL = """SELECT station, substr(obs_date, 1, 4) AS year,
+  CAST(MIN(CASE WHEN kind = 'TMIN' THEN reading END) * 0.18 + 32 AS DOUBLE) AS min_f,
+  CAST(MAX(CASE WHEN kind = 'TMAX' THEN reading END) * 0.18 + 32 AS DOUBLE) AS max_f
+FROM station_readings WHERE kind IN ('TMIN', 'TMAX') GROUP BY 1, 2 ORDER BY 1, 2"""

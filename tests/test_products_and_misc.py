@@ -145,3 +145,20 @@ def test_movie_rating_stats(spark):
     rows = [tuple(r) for r in ratings.movie_rating_stats(rates, titles).collect()]
     assert rows == [(1, "One", 3, 4.33), (2, None, 1, 1.0)]
     assert len(ratings.movie_rating_stats(rates, titles, min_ratings=2).collect()) == 1
+
+
+def test_payments_by_state(spark):
+    raw = _payments(spark, [("1", "9", "10", "x"), ("1", "9", "10", "x"), ("2", "9", "n/a", "x"),
+                            ("3", None, "5", "x"), ("4", "8", " 2.5 ", "x")])
+    got = [tuple(r) for r in payments.payments_by_state(raw).collect()]
+    assert got == [(None, 2, 12.5)]
+
+
+def test_station_temperature_range(spark):
+    rows = [("S", "20200101", "TMIN", -100), ("S", "20200601", "TMAX", 300), ("S", "20210101", "TMAX", None),
+            ("S", "20210101", "TMIN", 0), ("S", "20210101", "PRCP", 999)]
+    df = spark.createDataFrame([r + (None,) * 4 for r in rows], (
+        "station string, obs_date string, kind string, reading int, m_flag string, q_flag string, "
+        "s_flag string, obs_time string"))
+    got = [tuple(r) for r in weather.station_temperature_range(df).collect()]
+    assert got == [("S", "2020", 14.0, 86.0), ("S", "2021", 32.0, None)]
