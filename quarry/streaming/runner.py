@@ -85,19 +85,31 @@ def read_appended(spark: SparkSession, sink: str, schema: str | None = None) ->
     return reader.parquet(sink).drop(BATCH)
 
 
+def batch_ids(df: DataFrame) -> list[int]:
+    """Batch ids present in a sink, from its file listing (no data is read)."""
+    ids = set()
+    for path in df.inputFiles():
+        for part in path.split("/"):
+            if part.startswith(f"{BATCH}="):
+                ids.add(int(part.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def read_latest(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
     """The current row per key of an update-mode stream: the one from the latest batch."""
     df = spark.read.parquet(sink)
     values = [c for c in df.columns if c not in keys and c != BATCH]
+    if len(batch_ids(df)) <= 1:
+        return df.select(*keys, *values)
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def read_last_batch(spark: SparkSession, sink: str) -> DataFrame:
-    """The table written by the latest batch of a complete-mode stream."""
+    """The table written by the latest batch of a complete-mode stream (other batches are pruned)."""
     df = spark.read.parquet(sink)
-    last = df.select(F.max(BATCH)).scalar()
-    return df.where(F.col(BATCH) == last).drop(BATCH)
+    ids = batch_ids(df)
+    return df.where(F.col(BATCH) == (ids[-1] if ids else -1)).drop(BATCH)
 
 
 def to_console(stream: DataFrame, rows: int = 10, output_mode: str = "update", checkpoint: str | None = None,

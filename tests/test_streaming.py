@@ -35,14 +35,17 @@ def test_batch_and_sliding_windows(spark, scratch):
     _write(spark, f"{scratch}/src", "b1", rows[:1])
     _write(spark, f"{scratch}/src", "b2", rows[1:])
     once = {"availableNow": True}
-    paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk1", f"{scratch}/sink1")
+    paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk1", f"{scratch}/sink1", max_files_per_trigger=1)
     sliding = jobs.stream_sliding_word_counts(spark, paths, trigger=once, show_rows=0)
     got = {(r["window_start"].second + 60 * r["window_start"].minute, r["word"]): r["count"]
            for r in sliding.collect() if r["word"] == "w"}
     assert got == {(0, "w"): 1, (10, "w"): 1, (20, "w"): 2, (30, "w"): 1, (40, "w"): 1}
     batch = spark.createDataFrame(rows, LINES)
     assert as_set(sliding.collect()) == as_set(words.sliding_word_counts(batch).collect())
-    paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk2", f"{scratch}/sink2")
+    from quarry.streaming.runner import batch_ids
+
+    assert len(batch_ids(spark.read.parquet(f"{scratch}/sink1"))) == 2
+    paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk2", f"{scratch}/sink2", max_files_per_trigger=1)
     tumbling = jobs.stream_batch_word_counts(spark, paths, trigger=once, show_rows=0)
     assert as_set(tumbling.collect()) == as_set(words.batch_word_counts(batch).collect())
     paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk3", f"{scratch}/sink3")
