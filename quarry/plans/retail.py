@@ -164,23 +164,30 @@ FROM t GROUP BY order_date"""
 # One SQL statement over two registered views (orders, order_items).
 DAILY_REVENUE_STATS_VIEW_SQL = """
 WITH o AS (SELECT DISTINCT order_id, order_date FROM {orders}),
-     l AS (SELECT DISTINCT item_id, order_id, subtotal FROM {order_items})
+     l AS (SELECT DISTINCT item_id, order_id, subtotal FROM {order_items}),
+     per_order AS (SELECT order_id, SUM(CAST(subtotal AS DECIMAL(18,2))) AS total,
+                          MAX(subtotal) AS maximum, MIN(subtotal) AS minimum
+                   FROM l GROUP BY order_id)
 SELECT o.order_date,
-       CAST(SUM(CAST(l.subtotal AS DECIMAL(18,2))) AS DOUBLE) AS total,
-       MAX(l.subtotal) AS maximum,
-       MIN(l.subtotal) AS minimum
-FROM l JOIN o ON l.order_id = o.order_id
+       CAST(SUM(p.total) AS DOUBLE) AS total,
+       MAX(p.maximum) AS maximum,
+       MIN(p.minimum) AS minimum
+FROM per_order p JOIN o ON p.order_id = o.order_id
 GROUP BY o.order_date
 ORDER BY total DESC NULLS LAST, o.order_date"""
 
-DAILY_REVENUE_STATS_SQL = DAILY_REVENUE_STATS_VIEW_SQL.format(orders="shop_orders", order_items="order_lines")
+# Stated at line level, independently of the per-order form the job runs.
+DAILY_REVENUE_STATS_SQL = _DEDUP + f"""
+SELECT o.order_date, {_MONEY_SUM.format('l.subtotal')} AS total, MAX(l.subtotal) AS maximum, MIN(l.subtotal) AS minimum
+FROM l JOIN o ON l.order_id = o.order_id GROUP BY o.order_date ORDER BY total DESC NULLS LAST, o.order_date"""
 
 
 def daily_revenue_stats(orders: DataFrame, lines: DataFrame, orders_view: str = "orders",
                         items_view: str = "order_items") -> DataFrame:
     """Total, largest and smallest line subtotal per order date, largest total first.
 
-    Registers both inputs as SQL views and answers with one SQL statement.
+    Registers both inputs as SQL views and answers with one SQL statement,
+    which sums lines per order before joining the orders.
     """
     spark = orders.sparkSession
     orders.createOrReplaceTempView(orders_view)
