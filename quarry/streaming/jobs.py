@@ -26,31 +26,36 @@ class StreamPaths:
     max_files_per_trigger: int | None = None
 
 
-def _run(spark: SparkSession, stream: DataFrame, paths: StreamPaths, mode: str, trigger: dict | None,
-         show_rows: int) -> None:
+def _lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
+
+
+def _run(stream: DataFrame, paths: StreamPaths, mode: str, trigger: dict | None, show_rows: int) -> None:
     runner.run_to_folder(stream, paths.sink, paths.checkpoint, mode, trigger, show_rows)
 
 
 def stream_batch_word_counts(spark: SparkSession, paths: StreamPaths, interval: str = "40 seconds",
                              trigger: dict | None = None, show_rows: int = 10) -> DataFrame:
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, words.batch_word_counts(lines, interval), paths, "update", trigger, show_rows)
+    """Word counts per tumbling window of arrival time; each batch writes the windows it changed."""
+    lines = _lines(spark, paths)
+    _run(words.batch_word_counts(lines, interval), paths, "update", trigger, show_rows)
     return runner.read_latest(spark, paths.sink, ["window_start", "window_end", "word"])
 
 
 def stream_running_word_counts(spark: SparkSession, paths: StreamPaths, trigger: dict | None = None,
                                show_rows: int = 10) -> DataFrame:
     """Running counts; after every batch the whole table of words seen so far is written."""
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, words.running_word_counts(lines), paths, "complete", trigger, show_rows)
+    lines = _lines(spark, paths)
+    _run(words.running_word_counts(lines), paths, "complete", trigger, show_rows)
     return runner.read_last_batch(spark, paths.sink)
 
 
 def stream_sliding_word_counts(spark: SparkSession, paths: StreamPaths, length: str = "30 seconds",
                                slide: str = "10 seconds", trigger: dict | None = None,
                                show_rows: int = 10) -> DataFrame:
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, words.sliding_word_counts(lines, length, slide), paths, "update", trigger, show_rows)
+    """Word counts over windows of ``length`` every ``slide``; each batch writes the windows it changed."""
+    lines = _lines(spark, paths)
+    _run(words.sliding_word_counts(lines, length, slide), paths, "update", trigger, show_rows)
     return runner.read_latest(spark, paths.sink, ["window_start", "window_end", "word"])
 
 
@@ -58,8 +63,8 @@ def stream_window_element_count(spark: SparkSession, paths: StreamPaths, batch:
                                 length: str = "30 seconds", slide: str = "10 seconds",
                                 trigger: dict | None = None, show_rows: int = 10) -> DataFrame:
     """New (batch window, word) elements are appended per batch; windows count all elements so far."""
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, words.window_elements(lines, batch), paths, "append", trigger, show_rows)
+    lines = _lines(spark, paths)
+    _run(words.window_elements(lines, batch), paths, "append", trigger, show_rows)
     elements = runner.read_appended(spark, paths.sink)
     return words.window_element_counts(elements, length, slide)
 
@@ -68,28 +73,30 @@ def stream_word_counts_with_watermark(spark: SparkSession, paths: StreamPaths, i
                                       delay: str = "10 minutes", trigger: dict | None = None,
                                       show_rows: int = 10) -> DataFrame:
     """Finished windows only: each is written once, when the watermark passes its end."""
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, words.word_counts_with_watermark(lines, interval, delay), paths, "append", trigger, show_rows)
+    lines = _lines(spark, paths)
+    _run(words.word_counts_with_watermark(lines, interval, delay), paths, "append", trigger, show_rows)
     return runner.read_appended(spark, paths.sink)
 
 
 def stream_log_level_counts(spark: SparkSession, paths: StreamPaths, trigger: dict | None = None,
                             show_rows: int = 10) -> DataFrame:
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, logs.running_log_level_counts(lines), paths, "update", trigger, show_rows)
+    """Running counts of lines mentioning ERROR or INFO by their fifth hyphen-separated field."""
+    lines = _lines(spark, paths)
+    _run(logs.running_log_level_counts(lines), paths, "update", trigger, show_rows)
     return runner.read_latest(spark, paths.sink, ["field"])
 
 
 def stream_errors_per_minute(spark: SparkSession, paths: StreamPaths, trigger: dict | None = None,
                              show_rows: int = 10) -> DataFrame:
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, logs.errors_per_minute(lines), paths, "update", trigger, show_rows)
+    """Per minute of arrival time, the number of lines and of ERROR lines."""
+    lines = _lines(spark, paths)
+    _run(logs.errors_per_minute(lines), paths, "update", trigger, show_rows)
     return runner.read_latest(spark, paths.sink, ["window_start", "window_end"])
 
 
 def stream_words_to_folder(spark: SparkSession, paths: StreamPaths, trigger: dict | None = None,
                            show_rows: int = 0) -> DataFrame:
     """Append every word of every batch, with its line's arrival time, to a Parquet folder."""
-    lines = read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
-    _run(spark, words.words(lines), paths, "append", trigger, show_rows)
+    lines = _lines(spark, paths)
+    _run(words.words(lines), paths, "append", trigger, show_rows)
     return runner.read_appended(spark, paths.sink).select("received_at", "word")
