@@ -45,7 +45,10 @@ def distinct_orders(orders: DataFrame, *cols: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    return one_per_key(lines.select("item_id", "order_id", "product_id", "quantity", "subtotal"), "item_id")
+    """One row per line. Copies of a line share their order, so the key includes the order id:
+    on tables bucketed by order id the de-duplication then needs no shuffle."""
+    return one_per_key(lines.select("item_id", "order_id", "product_id", "quantity", "subtotal"),
+                       "order_id", "item_id")
 
 
 def per_order_totals(lines: DataFrame) -> DataFrame:
@@ -598,3 +601,20 @@ order_id, order_date, customer_id, order_status FROM shop_orders"""
 
 # Layout jobs keep every source row unchanged.
 ORDERS_CLUSTERED_BY_CUSTOMER_SQL = "SELECT order_id, order_date, customer_id, order_status FROM shop_orders"
+
+
+def write_bucketed_orders_and_lines(orders: DataFrame, lines: DataFrame, location: str, buckets: int,
+                                    orders_table: str = "shop_orders_by_order",
+                                    lines_table: str = "order_lines_by_order") -> None:
+    """Store one row per order and per line as catalog tables bucketed and sorted by order id.
+
+    Written once, they let every report here skip the shuffles of its
+    de-duplication, per-order sums and order joins: both sides arrive already
+    partitioned by order id in matching buckets.
+    """
+    o = orders.select(*ORDER_COLUMNS).distinct()
+    li = lines.select("item_id", "order_id", "product_id", "quantity", "subtotal", "product_price").distinct()
+    o.write.bucketBy(buckets, "order_id").sortBy("order_id").option("path", f"{location}/orders") \
+        .saveAsTable(orders_table)
+    li.write.bucketBy(buckets, "order_id").sortBy("order_id").option("path", f"{location}/lines") \
+        .saveAsTable(lines_table)
