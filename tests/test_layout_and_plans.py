@@ -78,7 +78,7 @@ def test_filters_reach_the_scan(spark, sf):
 
 def test_projection_reaches_the_scan(spark, sf):
     plan = plan_text(retail.total_revenue(spark, sf))
-    assert "ReadSchema: struct<item_id:bigint,subtotal:double>" in plan
+    assert "ReadSchema: struct<item_id:bigint,order_id:bigint,subtotal:double>" in plan
 
 
 def test_topk_and_group_limit(spark, sf):
