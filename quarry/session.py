@@ -46,15 +46,20 @@ def build_session(
     return spark
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    return path or spark.sparkContext.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide shared folder: ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs that need intermediate or output folders of their own put them
     here, never in a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = _configured_dir(spark)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -65,16 +70,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``spark.checkpoint.dir`` when the cluster sets it, else ``fallback``."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not path:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        path = fallback
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    """Use the session's checkpoint folder when it has one, else make ``fallback`` the checkpoint folder.
+
+    Meant for tests and single-machine runs; on a cluster set ``spark.checkpoint.dir``.
+    """
+    if not _configured_dir(spark):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return shared_dir(spark)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
