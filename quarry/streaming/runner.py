@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
@@ -82,12 +84,20 @@ def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: st
     return query
 
 
-def read_appended(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
-    """All rows written by an append-mode stream."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(sink).drop(BATCH)
+def _read_sink(spark: SparkSession, sink: str, schema: T.StructType | None) -> DataFrame:
+    """The sink's rows with their batch id; empty when no batch has written yet."""
+    try:
+        return spark.read.parquet(sink)
+    except AnalysisException:
+        if schema is None:
+            raise
+        empty = T.StructType(schema.fields + [T.StructField(BATCH, T.IntegerType())])
+        return spark.createDataFrame([], empty)
+
+
+def read_appended(spark: SparkSession, sink: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows written by an append-mode stream (``schema``: the stream's, for an empty sink)."""
+    return _read_sink(spark, sink, schema).drop(BATCH)
 
 
 def batch_ids(df: DataFrame) -> list[int]:
@@ -100,9 +110,10 @@ def batch_ids(df: DataFrame) -> list[int]:
     return sorted(ids)
 
 
-def read_latest(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, sink: str, keys: Sequence[str],
+                schema: T.StructType | None = None) -> DataFrame:
     """The current row per key of an update-mode stream: the one from the latest batch."""
-    df = spark.read.parquet(sink)
+    df = _read_sink(spark, sink, schema)
     values = [c for c in df.columns if c not in keys and c != BATCH]
     if len(batch_ids(df)) <= 1:
         return df.select(*keys, *values)
@@ -110,9 +121,9 @@ def read_latest(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFram
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_last_batch(spark: SparkSession, sink: str) -> DataFrame:
+def read_last_batch(spark: SparkSession, sink: str, schema: T.StructType | None = None) -> DataFrame:
     """The table written by the latest batch of a complete-mode stream (other batches are pruned)."""
-    df = spark.read.parquet(sink)
+    df = _read_sink(spark, sink, schema)
     ids = batch_ids(df)
     return df.where(F.col(BATCH) == (ids[-1] if ids else -1)).drop(BATCH)
 

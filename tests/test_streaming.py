@@ -94,3 +94,14 @@ def test_processing_time_trigger_keeps_running(spark, scratch):
     assert active
     for q in active:
         q.stop()
+
+
+def test_empty_source_gives_empty_results(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/src", exist_ok=True)
+    once = {"availableNow": True}
+    assert jobs.stream_running_word_counts(spark, _paths(scratch), trigger=once, show_rows=0).count() == 0
+    paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk2", f"{scratch}/sink2")
+    out = jobs.stream_sliding_word_counts(spark, paths, trigger=once, show_rows=0)
+    assert out.count() == 0 and out.columns == ["window_start", "window_end", "word", "count"]
