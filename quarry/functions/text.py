@@ -6,6 +6,8 @@ code generation with no Python worker.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,15 +34,27 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A separator of ``jvm_split``: one character (literal, escaped or a class), optionally repeated.
+_SEPARATOR = re.compile(r"^(\\.|\[[^\]]+\]|[^\\\[\]+*?{}()|^$.])\+?$")
+
+
 def jvm_split(c: ColumnOrName, pattern: str) -> Column:
-    """Split on a regular expression the way ``java.lang.String.split`` does.
+    """Split on a separator the way ``java.lang.String.split`` does.
 
     Trailing empty pieces are dropped, an empty string gives one empty piece,
     and a string made only of separators gives no piece. Spark's ``split``
     keeps trailing empty pieces, which would inflate counts and degrees.
+
+    ``pattern`` is one character, escaped character or character class,
+    optionally followed by ``+`` (``","``, ``"\\|"``, ``"\\s+"``). The trailing
+    run of separators is removed in linear time: the look-behind starts one
+    attempt per run and the possessive quantifier never backtracks.
     """
+    if not _SEPARATOR.match(pattern):
+        raise ValueError(f"separator must be a single character or class, optionally with '+': {pattern!r}")
+    unit = pattern[:-1] if pattern.endswith("+") else pattern
     s = _col(c)
-    stripped = F.regexp_replace(s, f"(?:{pattern})+\\z", "")
+    stripped = F.regexp_replace(s, f"(?<!{unit}){unit}++\\z", "")
     return (
         F.when(s == "", F.array(F.lit("")))
         .when(stripped == "", empty_strings())
