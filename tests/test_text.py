@@ -82,3 +82,13 @@ def test_file_lines_numbering(spark):
     files = spark.createDataFrame([("p", "a\n\nb"), ("q", "")], "path string, text string")
     rows = text.file_lines(files).orderBy("path", "line_no").collect()
     assert [(r.path, r.line_no, r.value) for r in rows] == [("p", 1, "a"), ("p", 2, ""), ("p", 3, "b")]
+
+
+def test_jvm_split_long_runs_and_separator_check(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a" + " " * 20000 + "b" + " " * 5000,)], "v string")
+    assert df.select(jvm_split("v", r"\s+")).collect()[0][0] == ["a", "b"]
+    for bad in ["ab", ".*", "(,)", ""]:
+        with pytest.raises(ValueError):
+            jvm_split("v", bad)
