@@ -42,7 +42,7 @@ def parse_amount(c: ColumnOrName, default: float | None = -1.0) -> Column:
     read, anything else (empty, null, ``NaN``, ``1,250.00``, ``$20.00``, ``-``)
     gives ``default``.
     """
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    trimmed = F.regexp_replace(_col(c), r"^\s++|(?<!\s)\s++\z", "")
     value = F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast("double"))
     if default is None:
         return value

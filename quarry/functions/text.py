@@ -64,7 +64,7 @@ def jvm_split(c: ColumnOrName, pattern: str) -> Column:
 
 def jvm_trim(c: ColumnOrName) -> Column:
     """Remove leading and trailing characters up to U+0020, as a JVM ``trim``."""
-    return F.regexp_replace(_col(c), f"^{JVM_BLANK}+|{JVM_BLANK}+\\z", "")
+    return F.regexp_replace(_col(c), f"^{JVM_BLANK}++|(?<!{JVM_BLANK}){JVM_BLANK}++\\z", "")
 
 
 def text_lines(c: ColumnOrName) -> Column:
