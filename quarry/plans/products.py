@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.groups import collect_by_key, flatten_groups, sorted_lists_per_group
 from quarry.operators.layout import distribute_and_sort, sorted_rows_per_group
 from quarry.operators.ranking import (
     dense_top_n_per_group,
@@ -111,8 +112,7 @@ FIRST_N_PRODUCTS_PER_CATEGORY_SQL = """SELECT product_id, category_id, product_n
 
 def products_by_category(products: DataFrame) -> DataFrame:
     """Every product of each category in one list, ordered by product id."""
-    item = F.struct("product_id", "product_name", "product_price")
-    return products.groupBy("category_id").agg(F.array_sort(F.collect_list(item)).alias("products"))
+    return collect_by_key(products, "category_id", ["product_id", "product_name", "product_price"], "products")
 
 
 PRODUCTS_BY_CATEGORY_SQL = """SELECT category_id,
@@ -123,13 +123,7 @@ FROM products GROUP BY category_id"""
 
 def sorted_price_lists_per_category(products: DataFrame, descending: bool = False) -> DataFrame:
     """One list of (price, id) per category, by price in either direction, ties by id."""
-    price = F.col("product_price")
-    key = -price if descending else price
-    entries = F.array_sort(F.collect_list(F.struct(key.alias("k"), F.col("product_id"), price)))
-    return priced(products).groupBy("category_id").agg(
-        F.transform(entries, lambda e: F.struct(e["product_price"].alias("product_price"),
-                                                e["product_id"].alias("product_id"))).alias("prices")
-    )
+    return sorted_lists_per_group(products, "category_id", "product_price", "product_id", descending, "prices")
 
 
 SORTED_PRICE_LISTS_PER_CATEGORY_SQL = """SELECT category_id,
@@ -139,13 +133,8 @@ FROM products WHERE product_price IS NOT NULL GROUP BY category_id"""
 
 def flatten_price_lists(price_lists: DataFrame) -> DataFrame:
     """One row per list element with its 1-based position in the list."""
-    exploded = price_lists.select("category_id", F.posexplode("prices").alias("idx", "entry"))
-    return exploded.select(
-        "category_id",
-        F.col("entry.product_id").alias("product_id"),
-        F.col("entry.product_price").alias("product_price"),
-        (F.col("idx") + 1).cast("int").alias("pos"),
-    )
+    flat = flatten_groups(price_lists, "category_id", "prices", "pos")
+    return flat.select("category_id", "product_id", "product_price", "pos")
 
 
 FLATTEN_PRICE_LISTS_SQL = """SELECT category_id, product_id, product_price,

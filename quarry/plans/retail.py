@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import as_double, money_sum, round_half_up
+from quarry.operators import groups
 from quarry.operators.layout import cluster_by_key
 from quarry.operators.ranking import top_n_per_group, with_position
 from quarry.operators.relational import one_per_key, union_all
@@ -347,8 +348,7 @@ FROM shop_orders GROUP BY order_date, order_status"""
 
 def parity_counts(orders: DataFrame) -> DataFrame:
     """Distinct orders with even (``pair``) and odd (``impair``) ids."""
-    parity = F.when(F.col("order_id") % 2 == 0, F.lit("pair")).otherwise(F.lit("impair"))
-    return orders.groupBy(parity.alias("parity")).agg(F.count_distinct("order_id").alias("count"))
+    return groups.parity_counts(orders, "order_id")
 
 
 PARITY_COUNTS_SQL = """SELECT CASE WHEN order_id % 2 = 0 THEN 'pair' ELSE 'impair' END AS parity,
@@ -486,11 +486,9 @@ def nested_order_records(orders: DataFrame, lines: DataFrame) -> DataFrame:
     o = distinct_orders(orders)
     joined = o.join(per_order, "order_id", "left")
     empty = F.array().cast("array<struct<item_id:bigint,product_id:bigint,quantity:int,subtotal:double>>")
-    return joined.select(
-        "order_id",
-        F.struct("order_date", "customer_id", "order_status").alias("header"),
-        F.coalesce("lines", empty).alias("lines"),
-    )
+    nested = groups.nest_columns(joined, ["order_id", "lines"],
+                                 {"header": ["order_date", "customer_id", "order_status"]})
+    return nested.select("order_id", "header", F.coalesce("lines", empty).alias("lines"))
 
 
 def orders_as_json_strings(orders: DataFrame) -> DataFrame:
@@ -525,10 +523,8 @@ GROUP BY o.order_date, p.product_name ORDER BY total DESC NULLS LAST, o.order_da
 def customer_category_interactions(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Number of order lines per customer and product category, as ``rating``."""
     cust = distinct_orders(orders.where(F.col("customer_id").isNotNull()), "customer_id")
-    per_product = (
-        distinct_lines(lines).join(cust, "order_id")
-        .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_product = groups.interaction_counts(distinct_lines(lines).join(cust, "order_id"),
+                                            "customer_id", "product_id", "n")
     return (
         per_product.join(products.select("product_id", "category_id"), "product_id")
         .groupBy("customer_id", "category_id")

@@ -75,3 +75,22 @@ def test_views_cogroup_and_lookup(spark):
     cg = {r["k"]: (sorted(r["left_values"]), r["right_values"]) for r in cogroup(a, b, "k", "v", "w").collect()}
     assert cg == {1: (["x", "y"], [10]), 2: (["z"], []), 3: ([], [30])}
     assert sorted(r["k"] for r in lookup_by_key(a, b, "k").collect()) == [1, 1]
+
+
+def test_group_operators(spark):
+    from quarry.operators import groups
+
+    df = spark.createDataFrame([(1, "b", 2.0), (1, "a", 2.0), (1, "c", None), (2, "d", 1.0)],
+                               "k int, name string, price double")
+    lists = {r["k"]: [tuple(e) for e in r["items"]] for r in groups.collect_by_key(df, "k", ["name", "price"]).collect()}
+    assert lists == {1: [("a", 2.0), ("b", 2.0), ("c", None)], 2: [("d", 1.0)]}
+    desc = groups.sorted_lists_per_group(df, "k", "price", "name", descending=True)
+    flat = groups.flatten_groups(desc, "k", "items").orderBy("k", "pos").collect()
+    assert [(r["k"], r["name"], r["pos"]) for r in flat] == [(1, "a", 1), (1, "b", 2), (2, "d", 1)]
+    inter = {(r[0], r[1]): r[2] for r in groups.interaction_counts(df, "k", "price").collect()}
+    assert inter == {(1, 2.0): 2, (1, None): 1, (2, 1.0): 1}
+    ids = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "n int")
+    assert {r[0]: r[1] for r in groups.parity_counts(ids, "n").collect()} == {"impair": 2, "pair": 1}
+    assert {r[0]: r[1] for r in groups.parity_counts(ids, "n", distinct=False).collect()} == {"impair": 2, "pair": 2}
+    nested = groups.nest_columns(df, ["k"], {"item": ["name", "price"]}).collect()[0]
+    assert nested["item"]["name"] == "b"
