@@ -12,16 +12,6 @@ def row_as_json(df: DataFrame, columns: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
-def sorted_struct_list(sort_key: Column, *fields: Column) -> Column:
-    """Aggregate: list of structs ordered by ``sort_key`` (ascending)."""
-    return F.array_sort(F.collect_list(F.struct(sort_key.alias("_k"), *fields)))
-
-
-def drop_struct_key(arr: Column, names: list[str]) -> Column:
-    """Keep only ``names`` from each struct of an array."""
-    return F.transform(arr, lambda e: F.struct(*[e[n].alias(n) for n in names]))
-
-
 def format_report(template: str, *cols: Column | str) -> Column:
     """A report line from a ``%s``-style template (Java format rules; ``%.2f`` needs a double)."""
     return F.format_string(template, *[F.col(c) if isinstance(c, str) else c for c in cols])

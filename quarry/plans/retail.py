@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import as_double, money_sum, round_half_up
+from quarry.functions.records import row_as_json
 from quarry.operators import groups
 from quarry.operators.layout import cluster_by_key
 from quarry.operators.ranking import top_n_per_group, with_position
@@ -493,7 +494,7 @@ def nested_order_records(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def orders_as_json_strings(orders: DataFrame) -> DataFrame:
     """Each order row as one compact JSON object; null fields are left out."""
-    return orders.select(F.to_json(F.struct(*ORDER_COLUMNS)).alias("json"))
+    return orders.select(row_as_json(orders, ORDER_COLUMNS).alias("json"))
 
 
 # ---------------------------------------------------------------- products and customers

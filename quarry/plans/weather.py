@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import tenths_celsius_to_fahrenheit
+from quarry.functions.records import format_report
 
 
 def station_min_reading(readings: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def _extreme_fahrenheit(readings: DataFrame, kind: str, agg, word: str, name: st
     per_station = readings.where(F.col("kind") == kind).groupBy("station").agg(agg("reading").alias("x"))
     # Exact decimal with scale 2, so its text form always has two decimals.
     f = tenths_celsius_to_fahrenheit("x").cast("decimal(20,2)")
-    report = F.format_string(f"%s {word} temperature %s F", F.col("station"), f.cast("string"))
+    report = format_report(f"%s {word} temperature %s F", "station", f.cast("string"))
     report = F.when(F.col("x").isNotNull(), report)
     return per_station.select("station", f.cast("double").alias(name), report.alias("report")).orderBy("station")
 

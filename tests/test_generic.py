@@ -94,3 +94,22 @@ def test_group_operators(spark):
     assert {r[0]: r[1] for r in groups.parity_counts(ids, "n", distinct=False).collect()} == {"impair": 2, "pair": 2}
     nested = groups.nest_columns(df, ["k"], {"item": ["name", "price"]}).collect()[0]
     assert nested["item"]["name"] == "b"
+
+
+def test_filters_and_console_sink(spark, scratch):
+    import datetime
+
+    from quarry.streaming.runner import to_console
+    from quarry.streaming.source import read_line_stream
+    from quarry.streaming.words import running_word_counts
+
+    df = spark.createDataFrame([(1, "a"), (5, None), (9, "c")], "k int, v string")
+    assert [r["k"] for r in relational.rows_above(df, "k", 4).collect()] == [5, 9]
+    assert [r["k"] for r in relational.require_not_null(df, "v").collect()] == [1, 9]
+    spark.createDataFrame([(datetime.datetime(2026, 3, 2), "x y")], "received_at timestamp, value string") \
+        .write.parquet(f"{scratch}/src/f1")
+    stream = running_word_counts(read_line_stream(spark, f"{scratch}/src/*"))
+    q = to_console(stream, rows=5, output_mode="complete", checkpoint=f"{scratch}/chk",
+                   trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == 1
