@@ -52,6 +52,7 @@ def test_quarantine_reasons(spark, scratch):
 
 
 def _payments(spark, rows):
+    # Made-up payment records for the test: record ids, physician ids, amounts and natures.
     cols = {c: None for c in PAYMENT_EXPORT_COLUMNS}
     data = []
     for rec, phys, amount, nature in rows:
