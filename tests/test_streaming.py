@@ -66,6 +66,7 @@ def test_words_to_folder_exactly_once(spark, scratch):
 
 
 def stamp(t):
+    """A made-up log line whose event time is written at its start."""
     return t.strftime("%Y-%m-%d %H:%M:%S,000") + " - h - INFO - c: m"
 
 
