@@ -90,6 +90,10 @@ def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.movie_rating_stats(load_table(spark, folder, "movie_ratings"), titles)
 
 
+def ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.ratings_by_month(load_table(spark, folder, "movie_ratings"))
+
+
 def friends_by_age(spark: SparkSession, folder: str) -> DataFrame:
     return people.friends_by_age(load_table(spark, folder, "people"))
 

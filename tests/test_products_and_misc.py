@@ -163,3 +163,16 @@ def test_station_temperature_range(spark):
         "s_flag string, obs_time string"))
     got = [tuple(r) for r in weather.station_temperature_range(df).collect()]
     assert got == [("S", "2020", 14.0, 86.0), ("S", "2021", 32.0, None)]
+
+
+def test_ratings_by_month(spark):
+    import calendar
+    import datetime
+
+    def ts(y, m, d, h=0):
+        return calendar.timegm(datetime.datetime(y, m, d, h).timetuple())
+
+    rates = spark.createDataFrame([(1, 1, 5, ts(2024, 1, 31, 23)), (1, 2, 4, ts(2024, 1, 1)), (2, 1, 1, ts(2024, 2, 1))],
+                                  "user_id bigint, movie_id bigint, rating int, rated_at bigint")
+    rows = [tuple(r) for r in ratings.ratings_by_month(rates).collect()]
+    assert rows == [(datetime.date(2024, 1, 1), 2, 4.5), (datetime.date(2024, 2, 1), 1, 1.0)]
