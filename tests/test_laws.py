@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_set
-from quarry.jobs import misc, products, retail
+from quarry.jobs import products, retail
+from quarry.jobs import text as text_jobs
 from quarry.plans import logs, text
 from quarry.plans import retail as retail_plan
 from quarry.sources.tables import load_table
@@ -82,7 +83,7 @@ def test_round_trip_laws(spark, folder):
                 storage.orders_sequence_file_round_trip]:
         assert as_set(job(spark, folder).collect()) == as_set(o)
     lines = load_table(spark, folder, "log_lines").select("value").collect()
-    assert as_set(misc.copy_text_dataset(spark, folder).collect()) == as_set(lines)
+    assert as_set(text_jobs.copy_text_dataset(spark, folder).collect()) == as_set(lines)
 
 
 def test_json_strings_parse_back(spark, folder):

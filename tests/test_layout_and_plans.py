@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import plan_text
-from quarry.jobs import misc, products, retail
+from quarry.jobs import products, retail
+from quarry.jobs import graph as graph_jobs
+from quarry.jobs import payments as payments_jobs
+from quarry.jobs import ratings as ratings_jobs
+from quarry.jobs import text as text_jobs
 from quarry.plans import products as products_plan
 from quarry.plans import retail as retail_plan
 from quarry.sources.tables import load_table
@@ -88,14 +92,14 @@ def test_topk_and_group_limit(spark, sf):
 
 
 def test_partial_aggregation_before_shuffle(spark, sf):
-    plan = plan_text(misc.node_degrees(spark, sf))
+    plan = plan_text(graph_jobs.node_degrees(spark, sf))
     assert plan.count("HashAggregate") >= 2
 
 
 JOBS = [retail.daily_revenue, retail.top_customers_with_ties, retail.revenue_by_date_and_product,
-        retail.customer_category_interactions, retail.large_cancelled_orders, misc.inverted_index,
-        misc.top_location_per_word, misc.named_degrees, misc.movie_popularity_titled, misc.payer_totals_by_month,
-        misc.hero_lines_for_top_node, misc.count_words, misc.clean_corpus]
+        retail.customer_category_interactions, retail.large_cancelled_orders, text_jobs.inverted_index,
+        text_jobs.top_location_per_word, graph_jobs.named_degrees, ratings_jobs.movie_popularity_titled, payments_jobs.payer_totals_by_month,
+        graph_jobs.hero_lines_for_top_node, text_jobs.count_words, text_jobs.clean_corpus]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
