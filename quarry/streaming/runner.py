@@ -51,13 +51,16 @@ def folder_writer(sink: str, show_rows: int = 10):
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session already names a provider.
 
-    Row-count tracking is turned off with it: it reads every key before each
-    write only to report the number of state rows.
+    Row-count tracking is turned off with it (it reads every key before each
+    write only to report the number of state rows), and changelog
+    checkpointing is turned on, so a batch commits only the state it changed
+    rather than a snapshot of all of it.
     """
     current = spark.conf.get(PROVIDER_KEY, None)
     if current in (None, "", DEFAULT_PROVIDER):
         spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "update",
