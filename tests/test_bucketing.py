@@ -19,8 +19,9 @@ def test_bucketed_tables_skip_order_shuffles(spark, sf, scratch):
         plan = plan_text(retail.daily_revenue(bo, bl))
         assert plan.count("Exchange hashpartitioning") == 1
         assert "Bucketed: true" in plan
+        assert plan_text(retail.order_cogroup(bo, bl)).count("Exchange hashpartitioning") == 0
         for job in [retail.daily_revenue, retail.customer_spend, retail.daily_revenue_and_orders,
-                    retail.order_lines_joined]:
+                    retail.order_lines_joined, retail.order_cogroup, retail.nested_order_records]:
             assert as_set(job(bo, bl).collect()) == as_set(job(o, li).collect())
     finally:
         spark.conf.set(key, old)
