@@ -25,6 +25,7 @@ def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_revenue(spark: SparkSession, folder: str, order_id: int = 2) -> DataFrame:
+    """Revenue of one order (order 2 unless another id is given); no row if it has no lines."""
     return retail.order_revenue(_lines(spark, folder), order_id)
 
 
