@@ -6,14 +6,15 @@
 Jobs:
   comma-token-counts INPUT OUTPUT      count comma tokens of text lines; write (token,count) lines
   log-level-counts INPUT OUTPUT        count ERROR/INFO lines by fifth hyphen field; write (field,count)
-  inverted-index FOLDER [--min-total N]  index a folder of text files; show each frequent word's top file
-  daily-revenue-stats ORDERS ITEMS     per-date total/max/min of line subtotals from headerless CSV
-  payments-clean EXPORT OUTPUT [--jdbc-url URL --jdbc-driver CLASS]  clean a payments CSV export
+  inverted-index FOLDER OUTPUT [--min-total N]  index a folder of text files; write each frequent word's top file
+  daily-revenue-stats ORDERS ITEMS OUTPUT  per-date total/max/min of line subtotals from headerless CSV
+  payments-clean EXPORT OUTPUT REPORT [--jdbc-url URL --jdbc-driver CLASS]  clean a payments CSV export;
+                                       write the amounts that cannot be read to REPORT
   revenue-report --jdbc-url URL [--jdbc-driver CLASS]  revenue by date and product, appended in the database
   stream-word-counts KIND SOURCE CHECKPOINT SINK [--interval ...]  run a stream job on a fixed trigger
 
 Output folders must not exist (the jobs fail rather than overwrite), except the
-payments JSON folder, which is replaced. Database credentials come from the
+payments folders, which are replaced. Results are written whole; the console shows their head. Database credentials come from the
 JDBC_USER and JDBC_PASSWORD environment variables when set.
 """
 
@@ -23,9 +24,10 @@ import argparse
 import os
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry import schemas
+from quarry.jobs.payments import report_unreadable_amounts
 from quarry.plans import logs, payments, retail, text
 from quarry.session import build_session
 from quarry.sources import files, jdbc
@@ -42,6 +44,11 @@ def _props(args) -> dict[str, str]:
     return props
 
 
+def _write_and_show(df: DataFrame, args) -> None:
+    files.write_json(df, args.output, mode="error")
+    df.sparkSession.read.schema(df.schema).json(args.output).show(args.rows, truncate=False)
+
+
 def comma_token_counts(spark: SparkSession, args) -> None:
     counts = text.comma_token_counts(files.read_lines(spark, args.input))
     files.write_pairs(counts, args.output, "token", "count", mode="error")
@@ -55,22 +62,23 @@ def log_level_counts(spark: SparkSession, args) -> None:
 def inverted_index(spark: SparkSession, args) -> None:
     docs = files.read_documents(spark, args.folder)
     text.inverted_index(docs).createOrReplaceTempView("inverted_index")
-    spark.sql(
+    found = spark.sql(
         "SELECT word, totalcount, locations[0] AS top_location, counts[0] AS top_count "
         "FROM inverted_index WHERE totalcount >= :n ORDER BY word",
         args={"n": args.min_total},
-    ).show(args.rows, truncate=False)
+    )
+    _write_and_show(found, args)
 
 
 def daily_revenue_stats(spark: SparkSession, args) -> None:
     orders = files.read_csv_typed(spark, args.orders, schemas.SHOP_ORDERS)
     items = files.read_csv_typed(spark, args.items, schemas.ORDER_LINES)
-    retail.daily_revenue_stats(orders, items).show(args.rows, truncate=False)
+    _write_and_show(retail.daily_revenue_stats(orders, items), args)
 
 
 def payments_clean(spark: SparkSession, args) -> None:
     raw = files.read_csv_header(spark, args.export)
-    payments.unreadable_amounts(raw).orderBy("amount_text").show(args.rows, truncate=False)
+    report_unreadable_amounts(raw, args.report, args.rows)
     clean = payments.clean_payments(raw).cache()
     files.write_json(clean, args.output, mode="overwrite")
     for report in (payments.large_payment_natures(clean), payments.top_natures_by_count(clean),
@@ -124,6 +132,7 @@ def parser() -> argparse.ArgumentParser:
 
     s = sub.add_parser("inverted-index")
     s.add_argument("folder")
+    s.add_argument("output")
     s.add_argument("--min-total", type=int, default=10)
     s.add_argument("--rows", type=int, default=20)
     s.set_defaults(run=inverted_index)
@@ -131,12 +140,14 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("daily-revenue-stats")
     s.add_argument("orders")
     s.add_argument("items")
+    s.add_argument("output")
     s.add_argument("--rows", type=int, default=20)
     s.set_defaults(run=daily_revenue_stats)
 
     s = sub.add_parser("payments-clean")
     s.add_argument("export")
     s.add_argument("output")
+    s.add_argument("report")
     s.add_argument("--rows", type=int, default=20)
     s.add_argument("--jdbc-url")
     s.add_argument("--jdbc-driver")

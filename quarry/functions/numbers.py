@@ -54,6 +54,34 @@ def tenths_celsius_to_fahrenheit(c: ColumnOrName) -> Column:
     return _col(c).cast("decimal(12,0)") * F.lit(Decimal("0.18")) + F.lit(Decimal(32))
 
 
+def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
+    """``total / count`` as a double, rounded half up once.
+
+    The narrowed types leave the quotient 15 decimal places, enough for up to 10^12 values; with wider ones
+    the division itself would round to 6 places first.
+    """
+    return F.round(total.cast("decimal(24,2)") / count.cast("decimal(12,0)"), scale).cast("double")
+
+
+def amount_sums(c: ColumnOrName) -> tuple[Column, Column]:
+    """Two sums that together are the sum of a double column: one exact over ordinary amounts, one for the rest.
+
+    An ordinary amount is below 10^9 and has at most 18 decimal places, so equal totals are equal whatever the
+    order in which rows are added.
+    """
+    value = _col(c)
+    exact = F.when(F.abs(value) < 1e9, value.cast("decimal(27,18)"))
+    ordinary = exact.cast("double") == value
+    return (F.coalesce(F.sum(F.when(ordinary, exact)), F.lit(0).cast("decimal(37,18)")),
+            F.coalesce(F.sum(F.when(~F.coalesce(ordinary, F.lit(False)), value)), F.lit(0.0)))
+
+
+def amount_sum(c: ColumnOrName) -> Column:
+    """The sum of a column of amounts as a double (nulls count as 0)."""
+    exact, rest = amount_sums(c)
+    return exact.cast("double") + rest
+
+
 def round_half_up(c: ColumnOrName, scale: int = 2) -> Column:
     """Round half up (on decimals this is exact)."""
     return F.round(_col(c), scale)

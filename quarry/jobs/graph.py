@@ -41,3 +41,7 @@ def most_connected(spark: SparkSession, folder: str) -> DataFrame:
 
 def hero_lines_for_top_node(spark: SparkSession, folder: str) -> DataFrame:
     return plan.hero_lines_for_top_node(_links(spark, folder))
+
+
+def hero_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.hero_degree_histogram(_links(spark, folder))

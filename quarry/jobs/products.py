@@ -50,8 +50,7 @@ def sorted_price_lists_per_category(spark: SparkSession, folder: str) -> DataFra
 
 
 def flatten_price_lists(spark: SparkSession, folder: str) -> DataFrame:
-    lists = plan.sorted_price_lists_per_category(_products(spark, folder), descending=True)
-    return plan.flatten_price_lists(lists)
+    return plan.flatten_price_lists(_products(spark, folder))
 
 
 def products_sorted_within_category(spark: SparkSession, folder: str) -> DataFrame:

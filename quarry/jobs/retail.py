@@ -165,3 +165,11 @@ def orders_clustered_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_orders(spark: SparkSession, folder: str) -> DataFrame:
     return retail.sample_orders(_orders(spark, folder))
+
+
+def complete_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.complete_orders(load_table(spark, folder, "shop_orders"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.products_bought_together(load_table(spark, folder, "order_lines"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import logs, text
-from quarry.session import fresh_path
+from quarry.session import fresh_path, shared_dir
 from quarry.sources.files import read_lines, write_lines, write_pairs
 from quarry.sources.tables import load_table
 
@@ -23,7 +23,8 @@ def count_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def comma_token_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Count comma tokens over all lines and save them as ``(token,count)`` text lines."""
-    counts = text.comma_token_counts(text.file_lines(_files(spark, folder))).cache()
+    shared_dir(spark)
+    counts = text.comma_token_counts(text.file_lines(_files(spark, folder))).checkpoint()
     write_pairs(counts, out or fresh_path(spark, "comma-token-counts"), "token", "count", mode="error")
     return counts
 
@@ -53,7 +54,8 @@ def most_frequent_word(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_level_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Count lines mentioning ERROR or INFO by their fifth hyphen field and save them as text."""
-    counts = logs.log_level_counts(load_table(spark, folder, "log_lines")).cache()
+    shared_dir(spark)
+    counts = logs.log_level_counts(load_table(spark, folder, "log_lines")).checkpoint()
     write_pairs(counts, out or fresh_path(spark, "log-level-counts"), "field", "count", mode="error")
     return counts
 
@@ -63,3 +65,12 @@ def copy_text_dataset(spark: SparkSession, folder: str, out: str | None = None)
     path = out or fresh_path(spark, "log-lines-copy")
     write_lines(load_table(spark, folder, "log_lines"), path, "value", mode="error")
     return read_lines(spark, path)
+
+
+def log_records(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed records of all lines with the usual layout; the others go to a quarantine folder."""
+    return logs.log_records(load_table(spark, folder, "log_lines"), quarantine or fresh_path(spark, "log-quarantine"))
+
+
+def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.error_incidents(logs.log_records(load_table(spark, folder, "log_lines")))

@@ -23,7 +23,8 @@ def cluster_by_key(df: DataFrame, key: str, n: int = 8, by: str = "range",
         laid = df.repartition(n, key)
     else:
         raise ValueError(f"by must be 'range' or 'hash', not {by!r}")
-    return laid.persist(storage)
+    # Rows kept by an earlier call may come from files that have changed since.
+    return laid.unpersist().persist(storage)
 
 
 def sorted_rows_per_group(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

@@ -15,11 +15,6 @@ def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
-    """Distinct values of ``cols`` (all columns when none are given)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Positional union that keeps duplicates."""
     out = first
@@ -34,52 +29,3 @@ def require_not_null(df: DataFrame, *cols: str) -> DataFrame:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return df.where(cond)
-
-
-def drop_null_rows(df: DataFrame, how: str = "any", subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with any (or all) nulls, optionally only among ``subset``."""
-    return df.na.drop(how=how, subset=subset)
-
-
-def rows_above(df: DataFrame, col: str, bound) -> DataFrame:
-    """Rows whose ``col`` is strictly greater than ``bound``."""
-    return df.where(F.col(col) > F.lit(bound))
-
-
-def project(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
-    """Select, rename and derive columns: output name -> column or input column name."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def conform(df: DataFrame, names: list[str], schema) -> DataFrame:
-    """Rename columns by position, then re-type them to a declared schema."""
-    return df.toDF(*names).to(schema)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("count"))
-
-
-def sort_rows(df: DataFrame, col: str, descending: bool = False) -> DataFrame:
-    """Global sort on one column."""
-    return df.orderBy(F.col(col).desc() if descending else F.col(col).asc())
-
-
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` rows."""
-    return df.limit(n)
-
-
-def fold_by_key(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
-    """Keyed aggregation; Spark runs the partial (map-side) and final steps."""
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def expand_rows(df: DataFrame, array_col: Column, name: str = "item", keep: list[str] | None = None,
-                with_position: bool = False) -> DataFrame:
-    """Zero or more output rows per input row, one per array element."""
-    cols = [F.col(c) for c in (keep if keep is not None else df.columns)]
-    if with_position:
-        return df.select(*cols, F.posexplode(array_col).alias("pos", name))
-    return df.select(*cols, F.explode(array_col).alias(name))

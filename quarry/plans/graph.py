@@ -107,3 +107,11 @@ def hero_lines_for_top_node(links: DataFrame) -> DataFrame:
 HERO_LINES_FOR_TOP_NODE_SQL = _DEGREES_CTE + """SELECT line_no, value FROM p
 WHERE regexp_full_match(parts[1], '[+-]?[0-9]+')
   AND CAST(parts[1] AS BIGINT) = (SELECT node_id FROM d ORDER BY degree DESC, node_id DESC LIMIT 1)"""
+
+
+def hero_degree_histogram(links: DataFrame) -> DataFrame:
+    """Number of nodes per degree."""
+    return node_degrees(links).groupBy("degree").agg(F.count(F.lit(1)).alias("nodes"))
+
+
+HERO_DEGREE_HISTOGRAM_SQL = _DEGREES_CTE + "SELECT degree, CAST(COUNT(*) AS BIGINT) AS nodes FROM d GROUP BY degree"

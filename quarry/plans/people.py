@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.functions.numbers import mean_half_up
 
 
 def people_in_age_range(people: DataFrame, lo: int = 13, hi: int = 19, view: str = "people") -> DataFrame:
@@ -26,13 +29,10 @@ def friends_by_age(people: DataFrame) -> DataFrame:
 
     People without an age are left out; rows by age.
     """
-    from pyspark.sql import functions as F
-
     aged = people.where(F.col("age").isNotNull())
     return aged.groupBy("age").agg(
         F.count(F.lit(1)).alias("people"),
-        F.round(F.sum("num_friends").cast("decimal(38,0)") / F.count(F.lit(1)), 2).cast("double")
-        .alias("avg_friends"),
+        mean_half_up(F.sum("num_friends"), F.count(F.lit(1))).alias("avg_friends"),
     ).orderBy("age")
 
 

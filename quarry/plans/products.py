@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.groups import collect_by_key, flatten_groups, sorted_lists_per_group
+from quarry.operators.groups import collect_by_key, sorted_lists_per_group
 from quarry.operators.layout import distribute_and_sort, sorted_rows_per_group
 from quarry.operators.ranking import (
     dense_top_n_per_group,
@@ -131,10 +131,18 @@ SORTED_PRICE_LISTS_PER_CATEGORY_SQL = """SELECT category_id,
 FROM products WHERE product_price IS NOT NULL GROUP BY category_id"""
 
 
-def flatten_price_lists(price_lists: DataFrame) -> DataFrame:
-    """One row per list element with its 1-based position in the list."""
-    flat = flatten_groups(price_lists, "category_id", "prices", "pos")
-    return flat.select("category_id", "product_id", "product_price", "pos")
+def flatten_price_lists(products: DataFrame) -> DataFrame:
+    """One row per priced product with its 1-based place in its category's list, highest price first.
+
+    All rows are numbered in one distributed sort, and each category's first number is taken off, so no
+    category is gathered in one row.
+    """
+    priced = products.where(F.col("product_price").isNotNull()).select("category_id", "product_id", "product_price")
+    order = [F.col("category_id").asc(), F.col("product_price").desc(), F.col("product_id").asc()]
+    placed = with_position(priced, order, "at")
+    first = placed.groupBy("category_id").agg(F.min("at").alias("first"))
+    pos = (F.col("at") - F.col("first") + 1).cast("int").alias("pos")
+    return placed.join(first, "category_id").select("category_id", "product_id", "product_price", pos)
 
 
 FLATTEN_PRICE_LISTS_SQL = """SELECT category_id, product_id, product_price,

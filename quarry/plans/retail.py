@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import as_double, money_sum, round_half_up
+from quarry.functions.numbers import as_double, mean_half_up, money_sum, round_half_up
 from quarry.functions.records import row_as_json
 from quarry.operators import groups
 from quarry.operators.layout import cluster_by_key
@@ -153,7 +153,7 @@ def daily_average_order_revenue(orders: DataFrame, lines: DataFrame) -> DataFram
     """Mean order total per order date, rounded half up to cents."""
     totals = _orders_with_totals(orders, lines, "order_date").where(F.col("revenue").isNotNull())
     return totals.groupBy("order_date").agg(
-        as_double(round_half_up(F.sum("revenue") / F.count(F.lit(1)), 2)).alias("avg_revenue")
+        mean_half_up(F.sum("revenue"), F.count(F.lit(1))).alias("avg_revenue")
     )
 
 
@@ -312,7 +312,8 @@ def large_cancelled_orders(orders: DataFrame, lines: DataFrame, status: str = "C
     window or a cross join.
     """
     o = orders.where(F.col("order_status") == F.lit(status)).select("order_id").distinct()
-    totals = per_order_totals(lines).join(o, "order_id", "inner")
+    # Only the lines of these orders are de-duplicated and summed.
+    totals = per_order_totals(lines.join(o, "order_id", "left_semi"))
     big = totals.where(F.col("revenue") >= F.lit(min_total).cast("decimal(20,2)")).select(
         "order_id", as_double("revenue").alias("total")
     )
@@ -615,3 +616,38 @@ def write_bucketed_orders_and_lines(orders: DataFrame, lines: DataFrame, locatio
         .saveAsTable(orders_table)
     li.write.bucketBy(buckets, "order_id").sortBy("order_id").option("path", f"{location}/lines") \
         .saveAsTable(lines_table)
+
+
+def complete_orders(orders: DataFrame, rule: str = "any", columns: list[str] | None = None) -> DataFrame:
+    """Orders without missing values: dropped are those with ``any`` (or only when ``all``) of ``columns`` null."""
+    return orders.select("order_id", "order_date", "customer_id", "order_status").na.drop(how=rule, subset=columns)
+
+
+COMPLETE_ORDERS_SQL = """SELECT order_id, order_date, customer_id, order_status FROM shop_orders
+WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL"""
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Per two products of a common order: the orders holding both, and their lift over chance.
+
+    Pairs are made within single orders only, so their number grows with the lines and not with a product's fame.
+    """
+    held = lines.select("order_id", "product_id").distinct()
+    per_order = held.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("p"))
+    pairs = per_order.select(F.posexplode("p").alias("i", "product_a"), "p").select(
+        "product_a", F.explode(F.expr("slice(p, i + 2, size(p))")).alias("product_b"))
+    both = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    single = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    n = per_order.select(F.count(F.lit(1))).scalar()
+    counted = both.join(single.toDF("product_a", "a"), "product_a").join(single.toDF("product_b", "b"), "product_b")
+    lift = F.col("orders").cast("double") * n / (F.col("a").cast("double") * F.col("b"))
+    return counted.select("product_a", "product_b", "orders", lift.alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH h AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+s AS (SELECT product_id, COUNT(*) AS n FROM h GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, CAST(COUNT(*) AS BIGINT) AS orders,
+  CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM order_lines)
+    / (CAST(MAX(a.n) AS DOUBLE) * MAX(b.n)) AS lift
+FROM h x JOIN h y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN s a ON a.product_id = x.product_id JOIN s b ON b.product_id = y.product_id GROUP BY 1, 2"""

@@ -30,9 +30,9 @@ def _lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
 
 
-def _run(stream: DataFrame, paths: StreamPaths, mode: str, trigger: dict | None, show_rows: int):
+def _run(stream: DataFrame, paths: StreamPaths, mode: str, trigger: dict | None, show_rows: int, view=None):
     """Run ``stream`` into the sink; returns its schema for reading the sink back."""
-    runner.run_to_folder(stream, paths.sink, paths.checkpoint, mode, trigger, show_rows)
+    runner.run_to_folder(stream, paths.sink, paths.checkpoint, mode, trigger, show_rows, view=view)
     return stream.schema
 
 
@@ -64,9 +64,14 @@ def stream_sliding_word_counts(spark: SparkSession, paths: StreamPaths, length:
 def stream_window_element_count(spark: SparkSession, paths: StreamPaths, batch: str = "10 seconds",
                                 length: str = "30 seconds", slide: str = "10 seconds",
                                 trigger: dict | None = None, show_rows: int = 10) -> DataFrame:
-    """New (batch window, word) elements are appended per batch; windows count all elements so far."""
+    """Each batch writes the (batch window, word) elements it changed and prints the counts of the windows it
+    touched; windows count every element once."""
     lines = _lines(spark, paths)
-    schema = _run(words.window_elements(lines, batch), paths, "append", trigger, show_rows)
+
+    def view(new: DataFrame, elements: DataFrame) -> DataFrame:
+        return words.touched_window_counts(new, elements, length, slide)
+
+    schema = _run(words.window_elements(lines, batch), paths, "update", trigger, show_rows, view)
     elements = runner.read_appended(spark, paths.sink, schema)
     return words.window_element_counts(elements, length, slide)
 

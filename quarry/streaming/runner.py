@@ -13,7 +13,7 @@ complete mode.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +32,21 @@ PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def folder_writer(sink: str, show_rows: int = 10):
+def folder_writer(sink: str, show_rows: int = 10, view: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function: save the batch to its own folder, then print its first rows.
 
     The batch is computed once, by the write; the printed rows are read back
-    from the saved folder.
+    from the saved folder. With ``view`` the printed rows are those of
+    ``view(batch, all batches so far)``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{sink}/{BATCH}={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         if show_rows:
-            batch.sparkSession.read.parquet(path).show(show_rows, truncate=False)
+            saved = batch.sparkSession.read.parquet(path)
+            shown = view(saved, batch.sparkSession.read.parquet(sink)) if view else saved
+            shown.show(show_rows, truncate=False)
 
     return write
 
@@ -64,8 +67,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "update",
-                  trigger: dict | None = None, show_rows: int = 10, name: str | None = None
-                  ) -> StreamingQuery:
+                  trigger: dict | None = None, show_rows: int = 10, name: str | None = None,
+                  view: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start ``stream`` writing each micro-batch to ``sink`` with progress in ``checkpoint``.
 
     ``trigger`` defaults to a fixed processing-time interval; the call returns
@@ -76,7 +79,7 @@ def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: st
     trig = trigger or {"processingTime": "40 seconds"}
     use_rocksdb_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(folder_writer(sink, show_rows)).trigger(**trig))
+              .foreachBatch(folder_writer(sink, show_rows, view)).trigger(**trig))
     if name:
         writer = writer.queryName(name)
     query = writer.start()
@@ -91,8 +94,9 @@ def _read_sink(spark: SparkSession, sink: str, schema: T.StructType | None) -> D
     """The sink's rows with their batch id; empty when no batch has written yet."""
     try:
         return spark.read.parquet(sink)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        # A missing folder, or one without files; anything else is a fault of the sink.
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         empty = T.StructType(schema.fields + [T.StructField(BATCH, T.IntegerType())])
         return spark.createDataFrame([], empty)

@@ -47,23 +47,30 @@ def sliding_word_counts(lines: DataFrame, length: str = "30 seconds", slide: str
 
 
 def window_elements(lines: DataFrame, batch: str = "10 seconds", ts: str = TS) -> DataFrame:
-    """Distinct (batch window, word) pairs: the elements of a per-batch word count.
+    """(batch window, word, count): the elements of a per-batch word count.
 
-    On a stream this is a streaming de-duplication, so each element is emitted
-    exactly once, when first seen.
+    A common word is summed within each task first. On a stream in update mode
+    an element comes again whenever its count changes.
     """
-    w = words(lines, ts).select(F.window(ts, batch).alias("bw"), "word")
-    flat = w.select(F.col("bw.start").alias("batch_start"), F.col("bw.end").alias("batch_end"), "word")
-    return flat.dropDuplicates(["batch_start", "word"])
+    counts = words(lines, ts).groupBy(F.window(ts, batch).alias("bw"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("bw.start").alias("batch_start"), F.col("bw.end").alias("batch_end"), "word", "count")
 
 
 def window_element_counts(elements: DataFrame, length: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
     """Per sliding window, the number of elements whose batch window lies wholly inside it."""
     win = F.window("batch_start", length, slide)
-    placed = elements.select(win.alias("window"), "batch_end").where(F.col("window.end") >= F.col("batch_end"))
+    distinct = elements.select("batch_start", "batch_end", "word").distinct()
+    placed = distinct.select(win.alias("window"), "batch_end").where(F.col("window.end") >= F.col("batch_end"))
     return _flat_window(placed.groupBy("window").agg(F.count(F.lit(1)).alias("elements")))
 
 
+def touched_window_counts(batch: DataFrame, elements: DataFrame, length: str = "30 seconds",
+                          slide: str = "10 seconds") -> DataFrame:
+    """The counts over all ``elements`` for those sliding windows in which ``batch`` has an element."""
+    touched = window_element_counts(batch, length, slide).select("window_start")
+    return window_element_counts(elements, length, slide).join(touched, "window_start", "left_semi").orderBy("window_start")
+
+
 def event_time(value_col: str = "value", fallback: str = TS):
     """The timestamp that opens a log line (``YYYY-MM-DD HH:MM:SS,mmm``), else the arrival time."""
     stamp = F.try_to_timestamp(F.substring(value_col, 1, 23), F.lit("yyyy-MM-dd HH:mm:ss,SSS"))

@@ -25,19 +25,21 @@ def test_log_level_counts(spark, scratch, sf):
 
 def test_inverted_index_and_stats(spark, scratch, sf, capsys):
     files.write_lines(spark.createDataFrame([("wolf wolf cat",)], "value string"), f"{scratch}/docs/a")
-    cli.main(["inverted-index", f"{scratch}/docs", "--min-total", "2"], spark)
+    cli.main(["inverted-index", f"{scratch}/docs", f"{scratch}/words", "--min-total", "2"], spark)
     assert "wolf" in capsys.readouterr().out
     files.write_csv(load_table(spark, sf, "shop_orders"), f"{scratch}/orders")
     files.write_csv(load_table(spark, sf, "order_lines"), f"{scratch}/items")
-    cli.main(["daily-revenue-stats", f"{scratch}/orders", f"{scratch}/items", "--rows", "3"], spark)
+    cli.main(["daily-revenue-stats", f"{scratch}/orders", f"{scratch}/items", f"{scratch}/stats", "--rows", "3"], spark)
     assert "total" in capsys.readouterr().out
+    # All rows are saved, however few are printed.
+    assert spark.read.json(f"{scratch}/stats").count() > 20
 
 
 def test_payments_clean_to_json_and_database(spark, scratch, sf):
     raw = load_table(spark, sf, "payment_records")
     raw.write.option("header", True).csv(f"{scratch}/export")
     url, props = embedded_database()
-    cli.main(["payments-clean", f"{scratch}/export", f"{scratch}/json", "--jdbc-url", url,
+    cli.main(["payments-clean", f"{scratch}/export", f"{scratch}/json", f"{scratch}/report", "--jdbc-url", url,
               "--jdbc-driver", props["driver"]], spark)
     n = spark.read.json(f"{scratch}/json").count()
     assert n == jdbc.read_jdbc(spark, url, "payment", props).count() > 0

@@ -49,22 +49,9 @@ def test_casts_and_strings(spark):
 
 def test_relational_helpers(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k int, v string")
-    assert relational.row_count(df).collect()[0][0] == 3
-    assert relational.drop_null_rows(df).count() == 1
-    assert relational.distinct_rows(df, "k").count() == 2
     assert relational.union_all(df, df).count() == 6
-    p = relational.project(df, {"key": "k", "twice": F.col("k") * 2})
-    assert p.columns == ["key", "twice"]
-    c = relational.conform(df, ["a", "b"], T.StructType([T.StructField("a", T.LongType()),
-                                                         T.StructField("b", T.StringType())]))
-    assert c.schema["a"].dataType == T.LongType()
-    assert [r[0] for r in relational.sort_rows(df, "k", descending=True).collect()] == [2, 2, 1]
-    assert relational.preview(df, 2).count() == 2
-    exp = relational.expand_rows(spark.createDataFrame([(1, [5, 6])], "k int, xs array<int>"), F.col("xs"),
-                                 keep=["k"], with_position=True)
-    assert [tuple(r) for r in exp.collect()] == [(1, 0, 5), (1, 1, 6)]
-    folded = relational.fold_by_key(df, ["k"], [F.count(F.lit(1)).alias("n")])
-    assert sorted(tuple(r) for r in folded.collect()) == [(1, 1), (2, 2)]
+    assert relational.one_per_key(df, "k").count() == 2
+    assert [r["k"] for r in relational.require_not_null(df, "v").collect()] == [1]
 
 
 def test_views_cogroup_and_lookup(spark):
@@ -96,16 +83,13 @@ def test_group_operators(spark):
     assert nested["item"]["name"] == "b"
 
 
-def test_filters_and_console_sink(spark, scratch):
+def test_console_sink(spark, scratch):
     import datetime
 
     from quarry.streaming.runner import to_console
     from quarry.streaming.source import read_line_stream
     from quarry.streaming.words import running_word_counts
 
-    df = spark.createDataFrame([(1, "a"), (5, None), (9, "c")], "k int, v string")
-    assert [r["k"] for r in relational.rows_above(df, "k", 4).collect()] == [5, 9]
-    assert [r["k"] for r in relational.require_not_null(df, "v").collect()] == [1, 9]
     spark.createDataFrame([(datetime.datetime(2026, 3, 2), "x y")], "received_at timestamp, value string") \
         .write.parquet(f"{scratch}/src/f1")
     stream = running_word_counts(read_line_stream(spark, f"{scratch}/src/*"))

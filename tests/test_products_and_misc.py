@@ -33,8 +33,7 @@ def test_price_lists(spark):
     p = _products(spark, [5.0, 7.0, 5.0, None])
     asc = products.sorted_price_lists_per_category(p).collect()[0]["prices"]
     assert [(e["product_price"], e["product_id"]) for e in asc] == [(5.0, 1), (5.0, 3), (7.0, 2)]
-    desc = products.sorted_price_lists_per_category(p, descending=True)
-    flat = products.flatten_price_lists(desc).orderBy("pos").collect()
+    flat = products.flatten_price_lists(p).orderBy("pos").collect()
     assert [(r["product_id"], r["pos"]) for r in flat] == [(2, 1), (1, 2), (3, 3)]
     lists = products.products_by_category(p).collect()[0]["products"]
     assert [e["product_id"] for e in lists] == [1, 2, 3, 4] and lists[3]["product_price"] is None
