@@ -18,7 +18,7 @@ from quarry.sources.tables import load_table
 
 # Shares of the tokens by quality label. No document is read less than once, so the share of the good ones is
 # reached by reading some of them again.
-STAGE_MIX = {"1": 0.88, "0": 0.12}
+STAGE_MIX = {"1": 0.86, "0": 0.14}
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
