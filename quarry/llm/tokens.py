@@ -29,22 +29,35 @@ BLOCK = 128
 PERCENTILE = 0.9
 # A frame is closed at the first document end after so many ids.
 FRAME_IDS = 1 << 18
-# Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+# Pieces of text whose ids a worker remembers.
+KNOWN_PIECES = 1_000_000
 FRAME = ("part long, frame long, doc_ids array<bigint>, lengths array<bigint>, n_ids long, low binary, width binary, "
          "bits_at binary, exceptions_at binary, bits binary, exception_place binary, exception_high binary")
 
-# Unicode white space, as character class ranges.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_SPACE_RUN = re.compile(f"[{_SPACE}][{_SPACE}]")
+# A space amid white space, where the pieces around it depend on each other.
+_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+_SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+class Places(dict):
+    """Numbers for pieces in the order in which they are first asked for; ``new`` lists those not yet encoded."""
 
-    The tokenizer never joins what stands before a single space with what follows it. So a text without runs
-    of white space is the sum of its pieces between spaces, and their ids can be remembered. Other texts are
-    encoded whole.
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = place = len(self)
+        self.new.append(piece)
+        return place
+
+
+class PieceEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece between spaces once.
+
+    The tokenizer never joins what stands before a space with what follows it, unless white space surrounds the
+    space. So a text is the sum of such pieces, each with the space before it, and their ids can be remembered.
+    Texts that may hold special tokens are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -52,53 +65,61 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token is written with one character for each of its bytes.
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes_of[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = Places()
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        new = [p for p in dict.fromkeys(pieces) if p not in self.places]
-        if not new:
-            return
-        ids = self.whole(new)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
-        self.lengths, self.ids = np.r_[self.lengths, lengths], np.concatenate([self.ids, *ids])
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self) -> None:
+        new, self.places.new = self.places.new, []
+        # Pieces that start with a space and a word stay apart in one long text; their ends are told by their bytes.
+        apart = np.fromiter((p[0] == " " and not p[1:2].isspace() and len(p) > 1 for p in new), bool, len(new))
+        joined = [p for p, a in zip(new, apart) if a]
+        ids = self.whole("".join(joined))
+        ends = np.cumsum(np.fromiter((len(p.encode()) for p in joined), np.int64, len(joined)))
+        cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1
+        alone = [self.whole(p) for p, a in zip(new, apart) if not a]
+        lengths = np.r_[np.diff(cuts, prepend=0), np.fromiter(map(len, alone), np.int64, len(alone))]
+        order = np.argsort(np.r_[np.flatnonzero(apart), np.flatnonzero(~apart)])
+        self.starts = np.r_[self.starts, (len(self.ids) + np.cumsum(lengths) - lengths)[order]]
+        self.lengths, self.ids = np.r_[self.lengths, lengths[order]], np.concatenate([self.ids, ids, *alone])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of each text."""
-        pieces, counts, odd = [], np.zeros(len(texts), np.int64), {}
+        pieces, counts, special = [], np.zeros(len(texts), np.int64), {}
         for i, text in enumerate(texts):
-            if _SPACE_RUN.search(text) or "<|" in text:
-                odd[i] = self.whole([text])[0]
+            if "<|" in text:
+                special[i] = self.whole(text)
             elif text:
-                first, *rest = text.split(" ")
+                first, *rest = _SPACE_AFTER_WORD.split(text) if _INNER_SPACE.search(text) else text.split(" ")
                 own = [first] * bool(first) + [" " + r for r in rest]
                 counts[i] = len(own)
                 pieces += own
-        if len(self.places) > KNOWN_WORDS:
+        if len(self.places) > KNOWN_PIECES:
             self.forget()
-        self._learn(pieces)
         at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
+        self._learn()
         lengths = self.lengths[at]
         ids = self.ids[np.repeat(self.starts[at], lengths) + spans(lengths)]
         total = np.r_[0, np.cumsum(lengths)]
         ends = np.cumsum(counts)
         sizes = total[ends] - total[ends - counts]
-        if odd:
+        if special:
             own = np.split(ids, np.cumsum(sizes)[:-1])
-            own = [odd.get(i, x) for i, x in enumerate(own)]
+            own = [special.get(i, x) for i, x in enumerate(own)]
             ids, sizes = np.concatenate(own), np.fromiter(map(len, own), np.int64, len(own))
         return ids, sizes
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[str, PieceEncoder] = {}
 
 
 def pack(values: np.ndarray) -> dict[str, bytes]:
@@ -155,7 +176,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     """
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
+        encoder = _encoders.setdefault(tokenizer, PieceEncoder(tokenizer))
         doc_ids, lengths, held, n = [], [], [], 0
         made = 0
 

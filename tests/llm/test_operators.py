@@ -191,6 +191,17 @@ def test_blocks_round_trip():
         assert (tokens.unpack(n, **tokens.pack(values)) == values).all()
 
 
+def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 2_000)
+    encoder, rng = tokens.PieceEncoder(tokenizer_file()), np.random.default_rng(0)
+    parts = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "the", "\u00e9", "1", "\u00b2", ".", "'s", "<|endoftext|>"]
+    for last in (len(parts), len(parts) - 1) * 20:
+        texts = ["".join(parts[i] for i in rng.integers(0, last, rng.integers(0, 14))) for _ in range(200)]
+        ids, sizes = encoder.encode(texts)
+        for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+            assert got.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_round_trip(spark, odd, scratch):
     from tokenizers import Tokenizer
 
