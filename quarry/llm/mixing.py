@@ -28,8 +28,9 @@ OTHER_MARKS = "!\"#$%&()*+/<=>?@[\\]^_`{|}~"
 def text_bins(text: Column) -> tuple[Column, Column]:
     """The number of words of a text, and its features as bins 0..BINS-1. A null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    words = F.split(F.trim(text), r"[\x20\x09-\x0D]+")
-    n = F.when(F.trim(text) == "", 0).otherwise(F.size(words)).cast("long")
+    inner = F.trim(text, F.lit(" \t\n\x0b\f\r"))
+    words = F.split(inner, r"[\x20\x09-\x0D]+")
+    n = F.when(inner == "", 0).otherwise(F.size(words)).cast("long")
     many = F.greatest(n, F.lit(1))
     marks = F.length(text) - F.length(F.translate(text, OTHER_MARKS, ""))
     scaled = [

@@ -62,7 +62,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column, accept_at:
 
     marked = saved(docs.select("doc_id", of(F.col("text").cast("binary")).alias("x")))
     chosen = F.broadcast(labelled_sample(labels, "quality", learn, per_label))
-    rows = marked.join(chosen, "doc_id").select("x", "label").toPandas()
+    rows = marked.join(chosen, "doc_id").orderBy("doc_id", "x").select("x", "label").toPandas()
     y = rows["label"].to_numpy()
     if len(np.unique(y)) < 2:
         return marked.select("doc_id", F.lit(0.0).alias("strength"), F.lit(0.5).alias("score"))

@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -119,7 +120,10 @@ class PieceEncoder:
         return ids, sizes
 
 
-_encoders: dict[str, PieceEncoder] = {}
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> PieceEncoder:
+    """The encoder of this worker process. It outlives a task, and so do the pieces that it remembers."""
+    return PieceEncoder(path)
 
 
 def pack(values: np.ndarray) -> dict[str, bytes]:
@@ -176,7 +180,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     """
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoders.setdefault(tokenizer, PieceEncoder(tokenizer))
+        encoder = encoder_of(tokenizer)
         doc_ids, lengths, held, n = [], [], [], 0
         made = 0
 

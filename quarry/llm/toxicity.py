@@ -25,6 +25,16 @@ TYPICAL = 14.0
 KNOWN_WORDS = 300_000
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case."""
+    return WORD.findall(_lower(text or ""))
+
+
+def _lower(text: str) -> str:
+    """Lower case with every character in its place; the dotted capital I alone would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 def parts(word: str) -> list[str]:
     """The features of a word."""
     return [*("^" + word[:k] for k in (4, 5, 6, 7) if len(word) > k), "=" + word]
@@ -88,8 +98,9 @@ def _typical_parts(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     text that was copied many times would pass for toxic.
     """
     names: dict[str, int] = {}
-    bad = [list(set(words)) for words, t in zip(texts, toxic) if t]
-    of_word = {w: [names.setdefault(p, len(names)) for p in parts(w)] for words in bad for w in words}
+    bad = [sorted(set(words)) for words, t in zip(texts, toxic) if t]
+    # In a fixed order, beginnings before whole words: of features that are equally clear the first is taken.
+    of_word = {w: [names.setdefault(p, len(names)) for p in parts(w)] for w in sorted({w for words in bad for w in words})}
     sizes = [len(of_word[w]) for words in bad for w in words]
     part = np.fromiter((p for words in bad for w in words for p in of_word[w]), np.int64, sum(sizes))
     word = np.repeat(np.arange(len(sizes)), sizes)
@@ -125,7 +136,7 @@ class ToxicTagger:
     """The field's weights and the regression from marginals to a document score."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
-        split = [WORD.findall(t.lower()) for t in texts]
+        split = [words_of(t) for t in texts]
         names = {p: i for i, p in enumerate(sorted(_typical_parts(split, toxic)))}
         self.weights, self.bias, self.steps = {}, -8.0, np.array([0.0, 0.0, 0.0, 0.0])
         if names:
@@ -198,7 +209,7 @@ class ToxicTagger:
 
     def score(self, texts: list[str | None], cut: float = 0.5) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
         """Each text's score, and the (start, end) of its words with a marginal of ``cut`` or more."""
-        split = [WORD.findall((t or "").lower()) for t in texts]
+        split = [words_of(t) for t in texts]
         x, p = self._summary(split)
         ends = np.cumsum([len(words) for words in split]) if split else np.zeros(0, int)
         places = [[] for _ in split]
@@ -206,7 +217,7 @@ class ToxicTagger:
         owner = np.searchsorted(ends, hits, side="right")
         for i in np.unique(owner):
             own = set((hits[owner == i] - (ends[i] - len(split[i]))).tolist())
-            places[i] = [m.span() for j, m in enumerate(WORD.finditer(texts[i].lower())) if j in own]
+            places[i] = [m.span() for j, m in enumerate(WORD.finditer(_lower(texts[i]))) if j in own]
         return 1 / (1 + np.exp(-np.clip(x @ self.final, -30, 30))), places
 
 
@@ -221,7 +232,7 @@ def _both(a: np.ndarray, b: np.ndarray, ratio: float) -> np.ndarray:
 def fit_tagger(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 2_000) -> ToxicTagger | None:
     """A tagger from at most ``per_label`` labelled documents of each label; None without documents of both labels."""
     chosen = F.broadcast(labelled_sample(labels, "toxic", learn, per_label))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label").toPandas()
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").toPandas().sort_values(["doc_id", "text"])
     toxic = rows["label"].to_numpy() == 1
     return ToxicTagger(rows["text"].fillna("").tolist(), toxic) if 0 < toxic.sum() < len(toxic) else None
 

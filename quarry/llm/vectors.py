@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import saved, spanning_forest, spans
@@ -56,19 +56,22 @@ def into_shards(nodes: DataFrame) -> DataFrame:
         if large.isEmpty():
             return done
         rest = held.join(large, "shard", "left_semi")
-        # The pivots of a shard: its vectors with the smallest hashes, a bounded sample of it.
-        ranked = rest.select("shard", F.struct(F.xxhash64("embedding", "shard").alias("h"), "embedding").alias("p"))
-        pivots = ranked.groupBy("shard").agg(F.expr(f"slice(array_sort(collect_set(if(pmod(p.h, 16) = 0, p, null))), 1, {PIVOTS})").alias("p"))
+        # The pivots of a shard: its vectors with the smallest hashes. Each task passes on no more than that many.
+        by_hash = Window.partitionBy("shard").orderBy(F.xxhash64("embedding", "shard"), "node")
+        pivots = (rest.select("shard", "embedding", F.row_number().over(by_hash).alias("n")).where(F.col("n") <= PIVOTS)
+                  .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("n", "embedding"))).alias("p")))
 
         @F.pandas_udf("array<int>")
-        def nearest(vectors: pd.Series, pivots: pd.Series) -> pd.Series:
+        def nearest(nodes: pd.Series, vectors: pd.Series, pivots: pd.Series) -> pd.Series:
             out = []
-            for v, p in zip(vectors, pivots):
+            for node, v, p in zip(nodes, vectors, pivots):
                 close = _unit(pd.Series([q["embedding"] for q in p])) @ (np.asarray(v, float) / np.linalg.norm(v))
-                out.append(np.argsort(-close, kind="stable")[:OVERLAP].astype(np.int32))
+                # Pivots in one direction tie. Each vector ranks them in its own order, so that every split makes shards smaller.
+                order = np.random.default_rng(abs(int(node))).permutation(len(p))
+                out.append(order[np.argsort(-np.round(close[order], 9), kind="stable")[:OVERLAP]].astype(np.int32))
             return pd.Series(out)
 
-        split = rest.join(pivots, "shard").withColumn("c", F.explode(nearest("embedding", F.col("p"))))
+        split = rest.join(pivots, "shard").withColumn("c", F.explode(nearest("node", "embedding", F.col("p"))))
         held = saved(split.withColumn("shard", F.concat_ws(".", "shard", "c")).drop("p", "c"))
 
 
@@ -148,6 +151,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, audited: in
     shared = shards.groupBy("node").agg(F.array_sort(F.collect_set("shard")).alias("shards"))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("node", ignore_index=True)
         ids = part["node"].to_numpy()
         lists = pruned_lists(_unit(part["embedding"])) if len(part) > 1 else [np.zeros(0, int)]
         return pd.DataFrame({"node": ids, "near": [ids[x] for x in lists]})

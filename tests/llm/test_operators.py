@@ -122,6 +122,13 @@ def test_vectors_match_brute_force(spark, monkeypatch, shard):
         assert (found == want).all()
 
 
+def test_vectors_of_one_direction_are_split(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 100)
+    rows = [(i, [float(i + 1), 2.0 * (i + 1)], 0) for i in range(400)]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(got) == 400 and {r["component_id"] for r in got} == {0}
+
+
 def test_weak_credentials_need_their_complement(spark):
     # Invented credentials, made up for this test.
     access, key = "AKIA" + "ABCD1234EFGH5678", "q" * 20 + "Z/+9" * 5
@@ -155,6 +162,21 @@ def test_marginals_match_enumeration():
     assert np.allclose(toxicity.marginals(u, first, steps), want)
 
 
+def test_toxic_words_keep_their_places():
+    # Invented words; the dotted capital I has two characters in lower case.
+    texts = ["vile zork here"] * 30 + ["mild words here"] * 30
+    tagger = toxicity.ToxicTagger(texts, np.arange(60) < 30)
+    text = "\u0130\u0130 mild ZORK here"
+    assert "ZORK" in [text[a:b] for a, b in tagger.score([text], 0.3)[1][0]] or "vile" in [
+        "\u0130 vile"[a:b] for a, b in tagger.score(["\u0130 vile"], 0.3)[1][0]]
+
+
+def test_words_are_counted_between_white_space(spark):
+    texts = [("", 0), (None, 0), (" \n\t", 0), ("\none two\r\n", 2), (" one ", 1)]
+    rows = spark.createDataFrame(texts, "text string, n long").select("n", mixing.text_bins(F.col("text"))[0].alias("found"))
+    assert all(r["n"] == r["found"] for r in rows.collect())
+
+
 def _scored(spark, sf, scores, label, held_out, cut):
     docs, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
     out = scores(docs, labels, ~held_out).join(labels, "doc_id").where(held_out)
