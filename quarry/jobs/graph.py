@@ -45,3 +45,7 @@ def hero_lines_for_top_node(spark: SparkSession, folder: str) -> DataFrame:
 
 def hero_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return plan.hero_degree_histogram(_links(spark, folder))
+
+
+def hero_separation(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.hero_separation(_links(spark, folder), _names(spark, folder))

@@ -13,3 +13,7 @@ from quarry.sources.tables import load_table
 
 def binarize_labels(spark: SparkSession, folder: str) -> DataFrame:
     return plan.binarize_labels(load_table(spark, folder, "labelled_samples"))
+
+
+def sample_class_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.sample_class_predictions(load_table(spark, folder, "labelled_samples"))

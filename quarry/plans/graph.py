@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import field, jvm_split, strict_long
+from quarry.session import fresh_path
 
 WHITESPACE = r"\s+"
 
@@ -115,3 +116,33 @@ def hero_degree_histogram(links: DataFrame) -> DataFrame:
 
 
 HERO_DEGREE_HISTOGRAM_SQL = _DEGREES_CTE + "SELECT degree, CAST(COUNT(*) AS BIGINT) AS nodes FROM d GROUP BY degree"
+
+
+def hero_separation(links: DataFrame, names: DataFrame, start: int | None = None) -> DataFrame:
+    """(node_id, name, hops): the fewest links from ``start``, by default the most connected node, to every node.
+
+    Links hold in both directions; ``hops`` is null for a node that no links lead to. The search goes level by
+    level. A node's neighbours are at most one level away from it, so a new level is compared with the last two
+    only. Each level is written to the shared folder, which keeps plans short however long the way is.
+    """
+    spark = links.sparkSession
+    parts = jvm_split("value", WHITESPACE)
+    lines = links.select(strict_long(field(parts, 0)).alias("a"), F.explode(parts).alias("piece"))
+    # The first piece is among the pieces, so a node without neighbours is linked with itself.
+    pairs = lines.select("a", strict_long(F.col("piece")).alias("b")).where("a is not null and b is not null").distinct()
+    path = fresh_path(spark, "separation")
+    pairs.union(pairs.select("b", "a")).distinct().write.parquet(f"{path}/links")
+    both = spark.read.parquet(f"{path}/links")
+    nodes = both.select(F.col("a").alias("node_id")).distinct()
+    level = _top_node(links).select("node_id") if start is None else nodes.where(F.col("node_id") == start)
+    hops, before = 0, None
+    while True:
+        level.write.parquet(f"{path}/levels/hops={hops}")
+        level = spark.read.schema("node_id long").parquet(f"{path}/levels/hops={hops}")
+        if level.isEmpty():
+            break
+        known = level if before is None else level.union(before)
+        reached = both.join(level, F.col("a") == F.col("node_id"), "left_semi").select(F.col("b").alias("node_id")).distinct()
+        before, level, hops = level, reached.join(known, "node_id", "left_anti"), hops + 1
+    found = spark.read.schema("node_id long, hops int").parquet(f"{path}/levels")
+    return nodes.join(found, "node_id", "left").join(node_names(names), "node_id", "left").select("node_id", "name", "hops")
