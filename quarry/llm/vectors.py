@@ -1,10 +1,13 @@
-"""Near-duplicate embeddings found on a flat proximity graph.
+"""Near-duplicate embeddings found on flat proximity graphs.
 
-Vectors are dealt to overlapping cluster shards, each small enough for one task. In every shard each vector gets
-a robust-pruned neighbour list: near vectors, but none that a closer neighbour already leads to, and a few far
-ones that keep the graph in one piece. The lists of a vector from all its shards are joined. Every vector then
-searches the graph, greedily from the shard's medoid and from its own place, and goes on from every vector
-within range until no new one turns up. All links are verified in double precision.
+Vectors are dealt to shards, each small enough for one task. In every shard each vector gets a robust-pruned
+neighbour list: near vectors, but none that a closer neighbour already leads to, and a few far ones that keep the
+graph in one piece. Every vector then searches the graph, greedily from the shard's medoid and from its own place,
+and goes on from every vector within range until no new one turns up.
+
+A label with too many vectors for one task is split into the cells of some of its vectors, the pivots. Links across
+a cell's border are found by brute force: a vector is also a guest of every other cell that the angles to the pivots
+do not rule out. All links are verified in double precision.
 
 Equal vectors are one node, so copies cost nothing. Recall is audited against brute force.
 """
@@ -24,8 +27,6 @@ from quarry.llm.components import connected_components
 # Largest shard; a shard above it is split around up to PIVOTS of its own vectors.
 SHARD = 8_192
 PIVOTS = 64
-# Clusters that a vector joins when a shard is split.
-OVERLAP = 3
 NEAR, FAR, ALPHA = 16, 8, 1.2
 # Best candidates a search goes on from, besides those in range.
 BEAM = 12
@@ -44,35 +45,62 @@ def usable(vectors: DataFrame) -> DataFrame:
                          & F.exists("embedding", lambda v: v != 0))
 
 
-def into_shards(nodes: DataFrame) -> DataFrame:
-    """``nodes`` (node, label, embedding, ...) with a ``shard``; a node of a split shard has one row for each of its clusters."""
-    held = nodes.withColumn("shard", F.concat_ws("/", "label", F.size("embedding")))
+def into_shards(nodes: DataFrame, cosine: float) -> DataFrame:
+    """``nodes`` (node, label, embedding, copies) dealt to tasks, each a ``shard`` and a ``part`` of it.
+
+    Every node is at home in one shard. Part -1 holds the nodes at home; the other parts hold them again, each with
+    some of the shard's guests. Two nodes of different shards whose cosine is ``cosine`` or more meet in exactly one task.
+    """
+    held = nodes.select("node", "embedding", "copies", F.concat_ws("/", "label", F.size("embedding")).alias("shard"),
+                        F.lit(False).alias("guest"))
+    # The distance between two unit vectors that link, at most.
+    reach = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
     done = None
     while True:
-        sizes = held.groupBy("shard").count()
-        large = sizes.where(F.col("count") > SHARD).select("shard")
+        large = held.where("not guest").groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > SHARD)
+        if large.isEmpty():
+            break
         small = held.join(large, "shard", "left_anti")
         done = small if done is None else done.unionByName(small)
-        if large.isEmpty():
-            return done
         rest = held.join(large, "shard", "left_semi")
         # The pivots of a shard: its vectors with the smallest hashes. Each task passes on no more than that many.
         by_hash = Window.partitionBy("shard").orderBy(F.xxhash64("embedding", "shard"), "node")
-        pivots = (rest.select("shard", "embedding", F.row_number().over(by_hash).alias("n")).where(F.col("n") <= PIVOTS)
-                  .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("n", "embedding"))).alias("p")))
-
-        @F.pandas_udf("array<int>")
-        def nearest(nodes: pd.Series, vectors: pd.Series, pivots: pd.Series) -> pd.Series:
-            out = []
-            for node, v, p in zip(nodes, vectors, pivots):
-                close = _unit(pd.Series([q["embedding"] for q in p])) @ (np.asarray(v, float) / np.linalg.norm(v))
+        wanted = F.greatest(F.lit(4), F.ceil(2 * F.col("size") / SHARD)).cast("int")
+        pivots = (rest.where("not guest").select("shard", "embedding", F.row_number().over(by_hash).alias("n"))
+                  .where(F.col("n") <= PIVOTS).groupBy("shard")
+                  .agg(F.sort_array(F.collect_list(F.struct("n", "embedding"))).alias("p"))
+                  .join(large, "shard").select("shard", F.slice("p", F.lit(1), wanted).alias("p")))
+
+        @F.pandas_udf("array<struct<c:int,guest:boolean>>")
+        def cells(shards: pd.Series, nodes: pd.Series, vectors: pd.Series, guests: pd.Series, pivots: pd.Series) -> pd.Series:
+            out, known = [], {}
+            for shard, node, v, guest, p in zip(shards, nodes, vectors, guests, pivots):
+                if shard not in known:
+                    x = _unit(pd.Series([q["embedding"] for q in p]))
+                    known[shard] = x, reach * np.linalg.norm(x[:, None] - x[None], axis=2)
+                x, slack = known[shard]
+                close = x @ (np.asarray(v, float) / np.linalg.norm(v))
+                # A vector in a cell is nearest to the cell's pivot, so one that links with it is nearly so.
+                near = np.flatnonzero((close[:, None] - close[None] + slack).min(axis=1) >= -1e-8)
+                if guest:
+                    out.append([{"c": int(c), "guest": True} for c in near])
+                    continue
                 # Pivots in one direction tie. Each vector ranks them in its own order, so that every split makes shards smaller.
-                order = np.random.default_rng(abs(int(node))).permutation(len(p))
-                out.append(order[np.argsort(-np.round(close[order], 9), kind="stable")[:OVERLAP]].astype(np.int32))
+                order = np.random.default_rng(abs(int(node))).permutation(len(x))
+                home = int(order[np.argmax(np.round(close[order], 9))])
+                # Of two vectors from different cells, the one from the later cell is the guest.
+                out.append([{"c": home, "guest": False}, *({"c": int(c), "guest": True} for c in near if c < home)])
             return pd.Series(out)
 
-        split = rest.join(pivots, "shard").withColumn("c", F.explode(nearest("node", "embedding", F.col("p"))))
-        held = saved(split.withColumn("shard", F.concat_ws(".", "shard", "c")).drop("p", "c"))
+        split = rest.join(pivots, "shard").withColumn("to", F.explode(cells("shard", "node", "embedding", "guest", "p")))
+        held = saved(split.select("node", "embedding", "copies", F.concat_ws(".", "shard", "to.c").alias("shard"), "to.guest"))
+    if done is None:
+        return held.withColumn("part", F.lit(-1).cast("long"))
+    held = saved(done.unionByName(held))
+    parts = held.where("guest").groupBy("shard").agg(F.ceil(F.count("*") / SHARD).alias("parts"))
+    own = F.when(F.col("guest"), F.array(F.pmod(F.xxhash64("node"), F.col("parts")))).otherwise(
+        F.sequence(F.lit(-1).cast("long"), F.coalesce("parts", F.lit(0).cast("long")) - 1))
+    return held.join(parts, "shard", "left").withColumn("part", F.explode(own)).drop("parts")
 
 
 def pruned_lists(x: np.ndarray) -> list[np.ndarray]:
@@ -135,6 +163,16 @@ def in_range(x: np.ndarray, lists: list[np.ndarray], cosine: float) -> Iterator[
         yield own[a[other]], b[other]
 
 
+def across(x: np.ndarray, guest: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like ``in_range``, by brute force and only between a guest and a vector at home."""
+    own, guests = np.flatnonzero(~guest), np.flatnonzero(guest)
+    home = x[own].T
+    for at in range(0, len(guests), QUERIES):
+        some = guests[at : at + QUERIES]
+        a, b = np.nonzero(x[some] @ home >= cosine)
+        yield np.r_[some[a], own[b]], np.r_[own[b], some[a]]
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, audited: int = 200) -> DataFrame:
     """(vec_id, n_links, component_id, kept, exact_links) for every row of ``vectors`` (vec_id, embedding, label).
 
@@ -147,44 +185,22 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, audited: in
     rows = vectors.select("vec_id", "embedding", "label")
     good = usable(rows)
     nodes = saved(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    shards = saved(into_shards(nodes))
-    shared = shards.groupBy("node").agg(F.array_sort(F.collect_set("shard")).alias("shards"))
-
-    def build(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("node", ignore_index=True)
-        ids = part["node"].to_numpy()
-        lists = pruned_lists(_unit(part["embedding"])) if len(part) > 1 else [np.zeros(0, int)]
-        return pd.DataFrame({"node": ids, "near": [ids[x] for x in lists]})
-
-    joined = (shards.groupBy("shard").applyInPandas(build, "node long, near array<long>")
-              .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("node", ignore_index=True)
         ids, n = part["node"].to_numpy(), len(part)
         count, root = np.zeros(n, np.int64), np.arange(n)
+        at_home = part["part"].iloc[0] < 0
         if n > 1:
-            sizes = part["near"].map(len).to_numpy()
-            near = np.concatenate(part["near"].to_numpy())
-            at = np.minimum(np.searchsorted(ids, near), n - 1)
-            here, owner = ids[at] == near, np.repeat(np.arange(n), sizes)
-            lists = np.split(at[here], np.searchsorted(owner[here], np.arange(1, n)))
-            copies, own = part["copies"].to_numpy(), part["shard"].iloc[0]
-            several = part["shards"].map(len).to_numpy() > 1
-            homes = [set(s) for s in part["shards"]]
-            for a, b in in_range(_unit(part["embedding"]), lists, cosine):
-                # Two vectors that share several shards are counted in the first of them.
-                if several.any():
-                    first = np.fromiter((not (several[i] and several[j]) or min(homes[i] & homes[j]) == own
-                                         for i, j in zip(a, b)), bool, len(a))
-                    a, b = a[first], b[first]
+            x, copies = _unit(part["embedding"]), part["copies"].to_numpy()
+            for a, b in in_range(x, pruned_lists(x), cosine) if at_home else across(x, part["guest"].to_numpy(bool), cosine):
                 np.add.at(count, a, copies[b])
                 held = np.flatnonzero(root != np.arange(n))
                 root = spanning_forest(n, np.r_[a, held], np.r_[b, root[held]])
-        return pd.DataFrame({"node": ids, "found": count, "root": ids[root]})
+        out = pd.DataFrame({"node": ids, "found": count, "root": ids[root]})
+        return out if at_home else out[count > 0]
 
-    found = saved(shards.join(joined, "node").join(shared, "node").groupBy("shard").applyInPandas(
-        search, "node long, found long, root long"))
+    found = saved(into_shards(nodes, cosine).groupBy("shard", "part").applyInPandas(search, "node long, found long, root long"))
     groups = connected_components(found.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
     by_node = (found.groupBy("node").agg(F.sum("found").alias("found"))
                .join(groups, "node", "left").join(nodes, "node").select(

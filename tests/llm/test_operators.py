@@ -122,6 +122,21 @@ def test_vectors_match_brute_force(spark, monkeypatch, shard):
         assert (found == want).all()
 
 
+def test_no_link_is_lost_in_a_large_group_of_near_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD", 150)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=64) + rng.normal(scale=0.26, size=(1000, 64))
+    x[800:] = rng.normal(size=(200, 64))
+    got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()}
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    near = x @ x.T >= 0.93
+    group = spanning_forest(1000, *np.nonzero(near))
+    assert 0.2 < near[:800, :800].mean() < 0.98
+    assert [got[i]["n_links"] for i in range(1000)] == (near.sum(axis=1) - 1).tolist()
+    assert [got[i]["component_id"] for i in range(1000)] == group.tolist()
+
+
 def test_vectors_of_one_direction_are_split(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD", 100)
     rows = [(i, [float(i + 1), 2.0 * (i + 1)], 0) for i in range(400)]
