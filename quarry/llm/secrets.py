@@ -10,6 +10,9 @@ the matches and of the text between them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +52,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     strong = F.concat(*(_matches(text, k, p) for k, p in STRONG.items()))
     weak = F.concat(*(_matches(text, k, p) for k, p in WEAK.items()))
-    # A weak kind needs an identifier or an assigned secret near it, so texts with neither are not searched for it.
-    promising = text.rlike(STRONG["access"]) | text.rlike(ASSIGN)
+    # Every login has an identifier and a secret, so texts without one of them are not searched for weak kinds.
+    holds = lambda part: reduce(or_, (text.rlike(p) for k, p in (STRONG | WEAK).items() if PARTS.get(k) == part))
+    promising = holds("identifier") & holds("secret")
     found = F.when(promising, F.concat(strong, weak)).otherwise(strong)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("found"))
     rows = numbered.select("row", "doc_id", F.explode_outer("found").alias("m"))

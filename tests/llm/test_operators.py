@@ -158,6 +158,13 @@ def test_weak_credentials_need_their_complement(spark):
     assert got[5] == [("assign", "password='0123456789abcdef0"), ("hex", "0123456789abcdef0")]
 
 
+def test_an_account_and_a_bare_key_are_a_login(spark):
+    # Invented credentials, made up for this test.
+    text = "username=alice\naws_secret_access_key = " + "Z/+9" * 10 + "\npostgres://db.invalid/x"
+    got = secrets.credential_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [s["kind"] for s in got["spans"]] == ["account", "key", "endpoint"]
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     sizes, steps = [1, 4, 7, 2], np.array([0.3, -0.7, 0.4, 0.9])
