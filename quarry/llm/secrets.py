@@ -66,14 +66,15 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """The weak candidates with a complement: an identifier or a secret needs the other within ``scope`` characters,
-    an endpoint needs both. An interval join on blocks of ``scope`` characters, each side's neighbours included;
-    matches do not overlap within a kind, so a candidate meets a bounded number of partners."""
+    an endpoint needs both. An interval join on blocks of ``scope`` characters: a match lies in every block from its
+    start to its end, and a weak one also looks into the block before and the one after. Matches do not overlap within
+    a kind, so each block of a candidate meets a bounded number of partners."""
     role = F.create_map(*(F.lit(x) for pair in PARTS.items() for x in pair))[F.col("kind")]
-    sided = parts.withColumn("role", role).where("role is not null").withColumn(
-        "block", F.floor(F.col("start") / scope))
-    weak = sided.where(F.col("kind").isin(*WEAK)).withColumn("block", F.explode(F.expr("sequence(block - 1, block + 1)")))
+    sided = parts.withColumn("role", role).where("role is not null")
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    weak = sided.where(F.col("kind").isin(*WEAK)).withColumn("block", F.explode(F.sequence(first - 1, last + 1)))
     other = sided.where("role <> 'endpoint'").select(
-        "row", "block", F.col("role").alias("other"), F.col("start").alias("at"), F.col("end").alias("until"))
+        "row", F.explode(F.sequence(first, last)).alias("block"), F.col("role").alias("other"), F.col("start").alias("at"), F.col("end").alias("until"))
     near = weak.join(other, ["row", "block"]).where(
         (F.col("other") != F.col("role")) & (F.col("at") <= F.col("end") + scope) & (F.col("start") <= F.col("until") + scope))
     met = near.groupBy("row", "doc_id", "kind", "role", "start", "end").agg(F.count_distinct("other").alias("met"))

@@ -165,6 +165,16 @@ def test_an_account_and_a_bare_key_are_a_login(spark):
     assert [s["kind"] for s in got["spans"]] == ["account", "key", "endpoint"]
 
 
+def test_parts_beside_a_long_match_are_linked(spark):
+    # Invented credentials, made up for this test.
+    secret, url = "token=" + "x1" * 500, "db://h.invalid/" + "y" * 2000
+    texts = [f"{secret} username=bob", f"username=bob {secret}", f"{url} username=bob {secret}", f"{secret} username=bob {url}",
+             f"{secret} {'- ' * 201}username=bob"]
+    got = secrets.credential_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[s["kind"] for s in r["spans"]] for r in sorted(got)] == [
+        ["assign", "account"], ["account", "assign"], ["endpoint", "account", "assign"], ["assign", "account", "endpoint"], ["assign"]]
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     sizes, steps = [1, 4, 7, 2], np.array([0.3, -0.7, 0.4, 0.9])
