@@ -16,10 +16,6 @@ from quarry.llm.common import id_remainder
 from quarry.session import fresh_path
 from quarry.sources.tables import load_table
 
-# Shares of the tokens by quality label. No document is read less than once, so the share of the good ones is
-# reached by reading some of them again.
-STAGE_MIX = {"1": 0.86, "0": 0.14}
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity tagger does not reject."""
@@ -37,9 +33,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, good ones as often as their share of the tokens asks for."""
+    """Every document at least once, good ones again as often as their share of the tokens asks for."""
     labelled = load_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("domain"))
-    return mixing.mixed(docs, labelled, STAGE_MIX, least=1.0)
+    return mixing.mixed(docs, labelled, jobs.QUALITY_MIX, least=1.0)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import decontamination, language_model, mixing, quality, secrets, simhash, tokens, toxicity, url_lists, vectors
 from quarry.llm.common import spanning_forest
 from quarry.llm.components import connected_components
-from quarry.llm.jobs import tokenizer_file
+from quarry.llm.jobs import QUALITY_MIX, tokenizer_file
 
 DOCS = "doc_id long, text string, row string, bins int, score double, key string"
 
@@ -306,6 +307,15 @@ def test_rates_meet_the_targets(spark, sf):
     assert all(r["rate"] >= 0 and r["copies"] in (int(r["rate"]), int(r["rate"]) + 1) for r in rows)
 
 
+def test_the_pipeline_mixes_to_the_production_shares(spark, sf):
+    docs, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
+    labelled = labels.select("doc_id", F.col("quality").alias("domain"))
+    looks = mixing.document_rates(docs, labelled, QUALITY_MIX).select("doc_id", "n_tokens", F.col("domains")["1"].alias("good"))
+    rows = corpus_pipeline.mix_by_quality(spark, docs, sf).select("doc_id").join(looks, "doc_id")
+    share = rows.agg(F.sum(F.col("n_tokens") * F.col("good")) / F.sum("n_tokens")).first()[0]
+    assert abs(share - QUALITY_MIX["1"]) < 0.02
+
+
 def test_lists_in_force_at_the_fetch(spark):
     day = lambda n: datetime.datetime(2024, 1, n)
     # Invented list lines and captures.
