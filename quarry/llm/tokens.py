@@ -12,17 +12,21 @@ lengths, and the blocks of their ids.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quarry.llm.common import spans
+from quarry.llm.pieces import bytes_and_ends, encode_texts, strings, text_slices
 
 END = 0
 BLOCK = 128
@@ -30,36 +34,43 @@ BLOCK = 128
 PERCENTILE = 0.9
 # A frame is closed at the first document end after so many ids.
 FRAME_IDS = 1 << 18
-# Pieces of text whose ids a worker remembers.
-KNOWN_PIECES = 1_000_000
 FRAME = ("part long, frame long, doc_ids array<bigint>, lengths array<bigint>, n_ids long, low binary, width binary, "
          "bits_at binary, exceptions_at binary, bits binary, exception_place binary, exception_high binary")
 
-# A space amid white space, where the pieces around it depend on each other.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-_SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
-
-
-class Places(dict):
-    """Numbers for pieces in the order in which they are first asked for; ``new`` lists those not yet encoded."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = place = len(self)
-        self.new.append(piece)
-        return place
+# Kinds of ASCII characters; other bytes are 0, as are digits.
+_CONTROL, _SPACE, _SIGN, _LETTER, _APOSTROPHE = 1, 2, 3, 4, 5
+_KIND = np.zeros(256, np.uint8)
+_KIND[9:14], _KIND[32], _KIND[33:127], _KIND[39] = _CONTROL, _SPACE, _SIGN, _APOSTROPHE
+_KIND[48:58], _KIND[65:91], _KIND[97:123] = 0, _LETTER, _LETTER
+# First bytes of characters outside ASCII, without those that white space also has.
+_WORD_BYTE = np.zeros(256, bool)
+_WORD_BYTE[0xC3:0xF5] = True
+_WORD_BYTE[[0xE1, 0xE2, 0xE3]] = False
+_WORD_BYTE |= (_KIND >= _SIGN) | np.isin(np.arange(256), np.arange(48, 58))
+# Every special token of the vocabulary starts like this.
+SPECIAL = "<|"
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places that no token of the byte-level tokenizer spans, whatever surrounds them.
+
+    These are a space before a visible character, and the borders between letters and signs, but for a letter
+    after an apostrophe. A text that may hold special tokens is left whole.
+    """
+    kind = _KIND[data]
+    before = np.r_[np.uint8(0), kind[:-1]]
+    visible = np.r_[_WORD_BYTE[data[1:]], False]
+    visible[offsets[1:][offsets[1:] > 0] - 1] = False
+    marks = (kind == _SPACE) & visible
+    marks |= (before == _LETTER) & (kind != _LETTER) & (kind != _SPACE) & (kind != 0)
+    marks |= (before == _SIGN) & (kind == _LETTER)
+    for i in np.flatnonzero(pc.match_substring(strings(data, offsets), SPECIAL).to_numpy(zero_copy_only=False)):
+        marks[offsets[i] : offsets[i + 1]] = False
+    return marks
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece between spaces once.
-
-    The tokenizer never joins what stands before a space with what follows it, unless white space surrounds the
-    space. So a text is the sum of such pieces, each with the space before it, and their ids can be remembered.
-    Texts that may hold special tokens are encoded whole.
-    """
+    """Encodes distinct pieces of texts with a byte-level BPE tokenizer."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -70,59 +81,34 @@ class PieceEncoder:
         # A byte-level token is written with one character for each of its bytes.
         self.bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.bytes_of[list(vocabulary.values())] = [len(t) for t in vocabulary]
-        self.forget()
-
-    def forget(self) -> None:
-        self.places = Places()
-        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _learn(self) -> None:
-        new, self.places.new = self.places.new, []
-        # Pieces that start with a space and a word stay apart in one long text; their ends are told by their bytes.
-        apart = np.fromiter((p[0] == " " and not p[1:2].isspace() and len(p) > 1 for p in new), bool, len(new))
-        joined = [p for p, a in zip(new, apart) if a]
-        ids = self.whole("".join(joined))
-        ends = np.cumsum(np.fromiter((len(p.encode()) for p in joined), np.int64, len(joined)))
-        cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1
-        alone = [self.whole(p) for p, a in zip(new, apart) if not a]
-        lengths = np.r_[np.diff(cuts, prepend=0), np.fromiter(map(len, alone), np.int64, len(alone))]
-        order = np.argsort(np.r_[np.flatnonzero(apart), np.flatnonzero(~apart)])
-        self.starts = np.r_[self.starts, (len(self.ids) + np.cumsum(lengths) - lengths)[order]]
-        self.lengths, self.ids = np.r_[self.lengths, lengths[order]], np.concatenate([self.ids, ids, *alone])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after the other, and the number of ids of each text."""
-        pieces, counts, special = [], np.zeros(len(texts), np.int64), {}
-        for i, text in enumerate(texts):
-            if "<|" in text:
-                special[i] = self.whole(text)
-            elif text:
-                first, *rest = _SPACE_AFTER_WORD.split(text) if _INNER_SPACE.search(text) else text.split(" ")
-                own = [first] * bool(first) + [" " + r for r in rest]
-                counts[i] = len(own)
-                pieces += own
-        if len(self.places) > KNOWN_PIECES:
-            self.forget()
-        at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
-        self._learn()
-        lengths = self.lengths[at]
-        ids = self.ids[np.repeat(self.starts[at], lengths) + spans(lengths)]
-        total = np.r_[0, np.cumsum(lengths)]
-        ends = np.cumsum(counts)
-        sizes = total[ends] - total[ends - counts]
-        if special:
-            own = np.split(ids, np.cumsum(sizes)[:-1])
-            own = [special.get(i, x) for i, x in enumerate(own)]
-            ids, sizes = np.concatenate(own), np.fromiter(map(len, own), np.int64, len(own))
-        return ids, sizes
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_and_ends(pieces)
+        lengths = np.diff(offsets)
+        first, second = data[offsets[:-1]], np.r_[data, np.uint8(0)][offsets[:-1] + 1]
+        # Pieces that start with a space and a visible character also stay apart in one long text, which is faster.
+        apart = (lengths > 1) & (first == 32) & _WORD_BYTE[second]
+        apart &= ~pc.match_substring(pieces, SPECIAL).to_numpy(zero_copy_only=False)
+        joined, ends = bytes_and_ends(pieces.filter(pa.array(apart)))
+        ids = self._ids([joined.tobytes().decode()])[0]
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[apart] = np.diff(np.searchsorted(np.cumsum(self.bytes_of[ids]), ends, "right"))
+        alone = self._ids(pieces.filter(pa.array(~apart)).to_pylist())
+        sizes[~apart] = np.fromiter(map(len, alone), np.int64, len(alone))
+        # The ids of the joined pieces and of the others, each in its piece's place.
+        out = np.empty(int(sizes.sum()), np.uint32)
+        own = np.repeat(apart, sizes)
+        out[own] = ids
+        out[~own] = np.concatenate([*alone, np.zeros(0, np.uint32)])
+        return out, sizes
 
 
 @lru_cache(maxsize=1)
 def encoder_of(path: str) -> PieceEncoder:
-    """The encoder of this worker process. It outlives a task, and so do the pieces that it remembers."""
+    """The tokenizer of this worker process, loaded once. It keeps nothing of the texts it encodes."""
     return PieceEncoder(path)
 
 
@@ -179,36 +165,44 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     come first, repeated rows are written each, and an empty table gives files without frames.
     """
 
-    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(tokenizer)
-        doc_ids, lengths, held, n = [], [], [], 0
-        made = 0
+        held, n, made = [], 0, 0
 
-        def close() -> pd.DataFrame:
-            ids = np.concatenate(held)
-            return pd.DataFrame([{"part": int(part), "frame": made, "doc_ids": doc_ids, "lengths": lengths,
-                                  "n_ids": len(ids), **pack(ids)}])
+        def close(part: int) -> pa.RecordBatch:
+            doc_ids, lengths, ids = zip(*held)
+            ids = np.concatenate(ids)
+            row = {"part": part, "frame": made, "doc_ids": pa.concat_arrays(doc_ids).to_pylist(), "lengths": np.concatenate(lengths),
+                   "n_ids": len(ids), **pack(ids)}
+            return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            part = batch["part"].iloc[0] if len(batch) else 0
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at : at + 256]
-                ids, sizes = encoder.encode(some["text"].fillna("").tolist())
+            at = 0
+            for texts in text_slices(batch["text"]):
+                ids, sizes = encode_texts(texts, piece_starts, encoder)
+                doc_ids = batch["doc_id"].slice(at, len(texts))
+                at += len(texts)
                 ends = np.cumsum(sizes)
-                held.append(np.insert(ids, ends, END))
-                doc_ids += [None if pd.isna(i) else int(i) for i in some["doc_id"]]
-                lengths += (sizes + 1).tolist()
-                n += len(held[-1])
-                if n >= FRAME_IDS:
-                    yield close()
-                    doc_ids, lengths, held, n = [], [], [], 0
-                    made += 1
+                ids, ends = np.insert(ids, ends, END), ends + np.arange(1, len(ends) + 1)
+                done = 0
+                while done < len(texts):
+                    # Up to the first document end that fills the frame.
+                    start = ends[done - 1] if done else 0
+                    upto = min(len(texts), int(np.searchsorted(ends, start + FRAME_IDS - n)) + 1)
+                    held.append((doc_ids.slice(done, upto - done), sizes[done:upto] + 1, ids[start : ends[upto - 1]]))
+                    n += int(ends[upto - 1] - start)
+                    done = upto
+                    if n >= FRAME_IDS:
+                        yield close(batch["part"][0].as_py())
+                        held, n, made = [], 0, made + 1
+            part = batch["part"][0].as_py() if len(batch) else 0
         if n:
-            yield close()
+            yield close(part)
 
+    schema = to_arrow_schema(StructType.fromDDL(FRAME))
     laid = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     parted = laid.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "text")
-    parted.mapInPandas(frames, FRAME).write.parquet(path)
+    parted.mapInArrow(frames, FRAME).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

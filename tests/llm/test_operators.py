@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from quarry.llm import decontamination, language_model, mixing, quality, secrets
 from quarry.llm.common import spanning_forest
 from quarry.llm.components import connected_components
 from quarry.llm.jobs import QUALITY_MIX, tokenizer_file
+from quarry.llm.pieces import encode_texts
 
 DOCS = "doc_id long, text string, row string, bins int, score double, key string"
 
@@ -246,13 +248,12 @@ def test_blocks_round_trip():
         assert (tokens.unpack(n, **tokens.pack(values)) == values).all()
 
 
-def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
-    monkeypatch.setattr(tokens, "KNOWN_PIECES", 2_000)
+def test_pieces_give_the_ids_of_whole_texts():
     encoder, rng = tokens.PieceEncoder(tokenizer_file()), np.random.default_rng(0)
-    parts = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "the", "\u00e9", "1", "\u00b2", ".", "'s", "<|endoftext|>"]
+    parts = [" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "the", "\u00e9", "1", "\u00b2", ".", "(", "'s", "<|endoftext|>"]
     for last in (len(parts), len(parts) - 1) * 20:
         texts = ["".join(parts[i] for i in rng.integers(0, last, rng.integers(0, 14))) for _ in range(200)]
-        ids, sizes = encoder.encode(texts)
+        ids, sizes = encode_texts(pa.array(texts), tokens.piece_starts, encoder)
         for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
             assert got.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
