@@ -8,11 +8,13 @@ fixed part of the documents, told by a checksum of the id, is held out so that r
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, language_model, mixing, quality, secrets, simhash, tokens, toxicity, vectors
+from quarry.llm import (decontamination, hard_negatives, language_model, manifest, mixing, quality, secrets, sentence_pieces, simhash, tokens,
+                        toxicity, vectors)
 from quarry.llm.common import id_remainder
 from quarry.session import fresh_path
 from quarry.sources.tables import load_table
@@ -88,3 +90,37 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = quality.quality_scores(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"), ~held_out, GOOD_AT)
     return out.select("doc_id", held_out.alias("held_out"), "score",
                       (F.col("score") >= GOOD_AT).cast("int").alias("predicted"), "strength")
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text that they decode to, as checksums."""
+    model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    both = load_table(spark, folder, "documents").select("doc_id", sentence_pieces.piece_ids_and_text("text", model).alias("p"))
+    return both.select("doc_id", (F.octet_length("p.ids") / 4).cast("long").alias("n_tokens"), F.sha2("p.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("p.text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest and proof of every document, and whether a copy of the table still matches the manifest.
+
+    In the copy, the texts of a fifth of the documents, told by a checksum of the id, have lost their capitals.
+    """
+    docs = load_table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", manifest.row_digest([*fields, "text"]).alias("leaf"),
+                         F.when(id_remainder("doc_id", 5) == 0, manifest.row_digest([*fields, small])).alias("changed"))
+    folded = manifest.folded_root(F.coalesce("changed", "leaf"), "proof")
+    return manifest.manifest(leaves, "source", "doc_id", "leaf").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_digests("proof").cast("binary"), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with components in steps of 1/256 and every seventh label moved on."""
+    table = load_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = table.where(finite).select(F.col("vec_id").alias("id"), label.alias("label"), steps.alias("vector"))
+    return hard_negatives.hard_negatives(rows, rows.where(F.col("id") % 100 == 0))
