@@ -49,3 +49,11 @@ def hero_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def hero_separation(spark: SparkSession, folder: str) -> DataFrame:
     return plan.hero_separation(_links(spark, folder), _names(spark, folder))
+
+
+def hero_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.hero_rank(_links(spark, folder), _names(spark, folder))
+
+
+def hero_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    return plan.hero_triangles(_links(spark, folder), _names(spark, folder))
