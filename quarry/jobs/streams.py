@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import fresh_path
 from quarry.sources.tables import table_path
-from quarry.streaming import jobs
+from quarry.streaming import jobs, memory
 from quarry.streaming.jobs import StreamPaths
-from quarry.streaming.source import single_file_glob
+from quarry.streaming.source import read_line_stream, single_file_glob
 
 REPLAY = {"availableNow": True}
 
@@ -55,3 +55,13 @@ def stream_errors_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_words_to_folder(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.stream_words_to_folder(spark, _paths(spark, folder, "words-folder"), trigger=REPLAY)
+
+
+def stream_error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _paths(spark, folder, "error-incidents")
+    return memory.error_incidents(spark, read_line_stream(spark, paths.source), paths.sink, paths.checkpoint, trigger=REPLAY)
+
+
+def stream_errors_after_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _paths(spark, folder, "errors-after-warnings")
+    return memory.errors_after_warnings(spark, read_line_stream(spark, paths.source), paths.sink, paths.checkpoint, trigger=REPLAY)

@@ -64,7 +64,7 @@ SELECT received_at, strptime(replace(m.t, ',', '.'), '%Y-%m-%d %H:%M:%S.%g') AS
   m.message FROM p WHERE m.t <> ''"""
 
 
-def _joined_spans(spans: DataFrame, keys: list[str], gap: str) -> DataFrame:
+def joined_spans(spans: DataFrame, keys: list[str], gap: str) -> DataFrame:
     """Merge (started_at, ended_at, errors, components) rows of one key that lie at most ``gap`` apart."""
     order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     before = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -85,7 +85,7 @@ def error_incidents(records: DataFrame, gap: str = "10 minutes") -> DataFrame:
         F.count(F.lit(1)).alias("errors"), F.collect_set("component").alias("components"))
     spans = moments.select("host", F.date_trunc("hour", "logged_at").alias("hour"), F.col("logged_at").alias("started_at"),
                            F.col("logged_at").alias("ended_at"), "errors", "components")
-    whole = _joined_spans(_joined_spans(spans, ["host", "hour"], gap).drop("hour"), ["host"], gap)
+    whole = joined_spans(joined_spans(spans, ["host", "hour"], gap).drop("hour"), ["host"], gap)
     return whole.select("host", "started_at", "ended_at", "errors", "components")
 
 

@@ -4,6 +4,8 @@ A finite replay of the table through a stream job must end with exactly
 these rows (windows on arrival time, aligned to the epoch, ``[start, end)``).
 """
 
+from quarry.plans.logs import LOG_RECORDS_SQL
+
 # Words of a line: pieces between single spaces, trailing empty pieces dropped,
 # an empty line giving one empty word.
 _WORDS = """WITH w AS (
@@ -44,3 +46,18 @@ CAST(COUNT(*) AS BIGINT) AS count FROM log_lines
 WHERE contains(value, 'ERROR') OR contains(value, 'INFO') GROUP BY 1"""
 
 STREAM_WORDS_TO_FOLDER_SQL = _WORDS + "SELECT CAST(received_at AS TIMESTAMP) AS received_at, word FROM w"
+
+_IN_TIME = "WITH r AS (SELECT * FROM (" + LOG_RECORDS_SQL + ") WHERE received_at <= logged_at + INTERVAL 1 HOUR)"
+
+STREAM_ERROR_INCIDENTS_SQL = _IN_TIME + """,
+e AS (SELECT *, lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at) AS before FROM r WHERE level = 'ERROR'),
+n AS (SELECT *, SUM(CASE WHEN before IS NULL OR logged_at > before + INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY host ORDER BY logged_at ROWS UNBOUNDED PRECEDING) AS i FROM e)
+SELECT host, MIN(logged_at) AS started_at, MAX(logged_at) AS ended_at, CAST(COUNT(*) AS BIGINT) AS errors,
+  list_sort(list(DISTINCT component)) AS components FROM n GROUP BY host, i"""
+
+STREAM_ERRORS_AFTER_WARNINGS_SQL = _IN_TIME + """
+SELECT w.host, w.logged_at AS warned_at, e.logged_at AS failed_at, w.component AS warning_component, w.message AS warning,
+  e.component AS error_component, e.message AS error
+FROM r w JOIN r e ON w.host = e.host AND e.logged_at BETWEEN w.logged_at AND w.logged_at + INTERVAL 30 MINUTE
+WHERE w.level = 'WARN' AND e.level = 'ERROR'"""
