@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import retail
+from quarry.plans import retail, sales
 from quarry.sources.tables import load_table
 
 
@@ -173,3 +173,15 @@ def complete_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return retail.products_bought_together(load_table(spark, folder, "order_lines"))
+
+
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.revenue_rollup(_orders(spark, folder), _lines(spark, folder), _products(spark, folder))
+
+
+def rolling_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.rolling_distinct_customers(_orders(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.frequent_product_sets(_lines(spark, folder))

@@ -74,3 +74,11 @@ def log_records(spark: SparkSession, folder: str, quarantine: str | None = None)
 
 def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return logs.error_incidents(logs.log_records(load_table(spark, folder, "log_lines")))
+
+
+def phrase_search(spark: SparkSession, folder: str, phrase: str = "in the", index: str | None = None) -> DataFrame:
+    """Files that hold ``phrase``; the word positions are saved first, unless ``index`` names a folder that holds them."""
+    if index is None:
+        index = fresh_path(spark, "word-positions")
+        text.write_position_index(_files(spark, folder), index)
+    return text.phrase_search(spark.read.parquet(index), phrase)

@@ -10,6 +10,10 @@ lists are assembled only as the final step.
 
 from __future__ import annotations
 
+import functools
+import operator
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,3 +161,35 @@ def most_frequent_word(files: DataFrame, k: int = 1, min_len: int = 3) -> DataFr
 MOST_FREQUENT_WORD_SQL = """SELECT CAST(COUNT(*) AS BIGINT) AS count, word FROM (
   SELECT lower(w) AS word FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS w FROM text_files)
   WHERE length(w) > 3) GROUP BY word ORDER BY count DESC, word LIMIT 1"""
+
+
+def write_position_index(files: DataFrame, path: str) -> None:
+    """Save where every word stands: (word, path, positions), positions counting a file's words from 1.
+
+    The index is sorted by word, so a search reads only the parts of it that can hold its words.
+    """
+    words = files.select("path", F.posexplode(F.transform(ascii_words("text"), F.lower)).alias("at", "word"))
+    places = words.groupBy("word", "path").agg(F.array_sort(F.collect_list((F.col("at") + 1).cast("bigint"))).alias("positions"))
+    # A word that stands in very many files may fill several parts, as its files are told apart too.
+    places.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.parquet(path)
+
+
+def phrase_search(index: DataFrame, phrase: str) -> DataFrame:
+    """(path, occurrences, positions): the files of a position index that hold ``phrase``, and where it begins.
+
+    Upper case and what stands between the words don't matter. A phrase without words is found nowhere.
+    """
+    words = re.findall(r"[A-Za-z0-9_]+", phrase.lower(), re.ASCII)
+    found = index.where(F.col("word").isin(words))
+    per_file = found.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("word", "positions"))).alias("at")).where(
+        F.size("at") == len(set(words)))
+    # A phrase begins where each of its words stands as far on as in the phrase.
+    starts = [F.transform(F.col("at")[w], functools.partial(operator.add, F.lit(-i))) for i, w in enumerate(words)]
+    both = functools.reduce(F.array_intersect, starts) if starts else F.array().cast("array<bigint>")
+    return per_file.select("path", both.alias("positions")).where(F.size("positions") > 0).select(
+        "path", F.size("positions").cast("bigint").alias("occurrences"), "positions")
+
+
+PHRASE_SEARCH_SQL = """WITH f AS (SELECT path, list_transform(regexp_extract_all(text, '[A-Za-z0-9_]+'), lambda w: lower(w)) AS w FROM text_files),
+p AS (SELECT path, list_filter(generate_series(1, len(w)), lambda i: w[i] = 'in' AND w[i + 1] = 'the') AS positions FROM f)
+SELECT path, len(positions) AS occurrences, positions FROM p WHERE len(positions) > 0"""
