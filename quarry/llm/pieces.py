@@ -8,6 +8,7 @@ its batch, which is bounded in bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text whose distinct pieces are held at a time.
-TABLE_BYTES = 24_000_000
+TABLE_BYTES = 6_000_000
 
 
 def text_slices(texts: pa.Array, size: int = TABLE_BYTES) -> Iterator[pa.StringArray]:
@@ -29,6 +30,17 @@ def text_slices(texts: pa.Array, size: int = TABLE_BYTES) -> Iterator[pa.StringA
         at = end
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, as Python workers outlive their tasks and share the executor's memory.
+
+    Tables of pieces are many small strings, whose pages the C library would otherwise keep.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def bytes_and_ends(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of ``texts`` and the place of 0 and of each text's end among them."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.llm.pieces import encode_texts, text_slices
+from quarry.llm.pieces import encode_texts, give_back_memory, text_slices
 
 MARK = "▁"
 _MARK_BYTES = MARK.encode()
@@ -81,6 +81,7 @@ def _encoded(texts: pa.Array, model: str) -> pa.Array:
         edges = np.r_[0, ends + 2 * np.arange(1, len(ends) + 1)] * 4
         out.append(pa.Array.from_buffers(
             pa.binary(), len(sizes), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(whole.astype("<u4"))]))
+    give_back_memory()
     return pa.concat_arrays(out)
 
 

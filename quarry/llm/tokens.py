@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quarry.llm.common import spans
-from quarry.llm.pieces import bytes_and_ends, encode_texts, strings, text_slices
+from quarry.llm.pieces import bytes_and_ends, encode_texts, give_back_memory, strings, text_slices
 
 END = 0
 BLOCK = 128
@@ -196,6 +196,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
                         yield close(batch["part"][0].as_py())
                         held, n, made = [], 0, made + 1
             part = batch["part"][0].as_py() if len(batch) else 0
+            give_back_memory()
         if n:
             yield close(part)
 
