@@ -6,7 +6,8 @@ exceptions, keep their low bits in place and their position and high bits in a l
 index holds where each block's bits and exceptions start, so a reader can decode any block alone.
 
 The files are Parquet with one row per frame. A frame holds whole documents in ascending id order, with their
-lengths, and the blocks of their ids.
+lengths, and the blocks of their ids. A document that follows itself, as in a mix that reads good texts several
+times, is stored once with its number of copies, and readers repeat it.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ BLOCK = 128
 PERCENTILE = 0.9
 # A frame is closed at the first document end after so many ids.
 FRAME_IDS = 1 << 18
-FRAME = ("part long, frame long, doc_ids array<bigint>, lengths array<bigint>, n_ids long, low binary, width binary, "
+FRAME = ("part long, frame long, doc_ids array<bigint>, lengths array<bigint>, copies array<bigint>, n_ids long, n_read long, low binary, width binary, "
          "bits_at binary, exceptions_at binary, bits binary, exception_place binary, exception_high binary")
 
 # Kinds of ASCII characters; other bytes are 0, as are digits.
@@ -157,6 +158,14 @@ def unpack(n_ids: int, low: bytes, width: bytes, bits_at: bytes, exceptions_at:
     return (out + low[:, None]).reshape(-1)[:n_ids]
 
 
+def _without_copies(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The first of every run of equal rows, and the length of each run."""
+    before, after = batch.slice(0, len(batch) - 1), batch.slice(1)
+    same = pc.and_(pc.equal(before["doc_id"], after["doc_id"]), pc.equal(before["text"], after["text"]))
+    first = np.r_[True, ~pc.fill_null(same, False).to_numpy(zero_copy_only=False)]
+    return batch.filter(pa.array(first)), np.diff(np.r_[np.flatnonzero(first), len(batch)])
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Encode every text of ``docs`` (doc_id, text; other columns are ignored), add an end id, and write the files.
 
@@ -170,17 +179,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
         held, n, made = [], 0, 0
 
         def close(part: int) -> pa.RecordBatch:
-            doc_ids, lengths, ids = zip(*held)
-            ids = np.concatenate(ids)
-            row = {"part": part, "frame": made, "doc_ids": pa.concat_arrays(doc_ids).to_pylist(), "lengths": np.concatenate(lengths),
-                   "n_ids": len(ids), **pack(ids)}
+            doc_ids, lengths, copies, ids = zip(*held)
+            lengths, copies, ids = map(np.concatenate, (lengths, copies, ids))
+            row = {"part": part, "frame": made, "doc_ids": pa.concat_arrays(doc_ids).to_pylist(), "lengths": lengths, "copies": copies,
+                   "n_ids": len(ids), "n_read": int(lengths @ copies), **pack(ids)}
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for batch in batches:
+        for batch in filter(len, batches):
+            batch, copies = _without_copies(batch)
             at = 0
             for texts in text_slices(batch["text"]):
                 ids, sizes = encode_texts(texts, piece_starts, encoder)
-                doc_ids = batch["doc_id"].slice(at, len(texts))
+                doc_ids, times = batch["doc_id"].slice(at, len(texts)), copies[at : at + len(texts)]
                 at += len(texts)
                 ends = np.cumsum(sizes)
                 ids, ends = np.insert(ids, ends, END), ends + np.arange(1, len(ends) + 1)
@@ -189,13 +199,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
                     # Up to the first document end that fills the frame.
                     start = ends[done - 1] if done else 0
                     upto = min(len(texts), int(np.searchsorted(ends, start + FRAME_IDS - n)) + 1)
-                    held.append((doc_ids.slice(done, upto - done), sizes[done:upto] + 1, ids[start : ends[upto - 1]]))
+                    held.append((doc_ids.slice(done, upto - done), sizes[done:upto] + 1, times[done:upto], ids[start : ends[upto - 1]]))
                     n += int(ends[upto - 1] - start)
                     done = upto
                     if n >= FRAME_IDS:
                         yield close(batch["part"][0].as_py())
                         held, n, made = [], 0, made + 1
-            part = batch["part"][0].as_py() if len(batch) else 0
+            part = batch["part"][0].as_py()
             give_back_memory()
         if n:
             yield close(part)
@@ -217,16 +227,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 lengths = np.asarray(f.lengths, np.int64)
                 ends = np.cumsum(lengths)
                 own = [ids[e - k : e].astype("<u4").tobytes() for e, k in zip(ends, lengths)]
-                yield pd.DataFrame({"part": f.part, "frame": f.frame, "doc_id": pd.array(f.doc_ids, "Int64"),
-                                    "within": ends - lengths, "n_tokens": lengths,
-                                    "ids_crc32": [zlib.crc32(x) for x in own], "ids": own})
+                stored = pd.DataFrame({"part": f.part, "frame": f.frame, "doc_id": pd.array(f.doc_ids, "Int64"),
+                                       "n_tokens": lengths, "ids_crc32": [zlib.crc32(x) for x in own], "ids": own})
+                # Copies are given out some at a time, as a document may have very many.
+                sources = np.repeat(np.arange(len(lengths)), f.copies)
+                within = np.cumsum(lengths[sources]) - lengths[sources]
+                for at in range(0, len(sources), 1000):
+                    yield stored.iloc[sources[at : at + 1000]].assign(within=within[at : at + 1000])
 
     # One row per frame, which holds a quarter of a million ids or more; their sums are taken per file first.
-    sizes = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    sizes = files.groupBy("part").agg(F.sum("n_read").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
     in_part = Window.partitionBy("part").orderBy("frame").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("part", "frame", F.coalesce(F.sum("n_ids").over(in_part), F.lit(0)).alias("frame_start")).join(
+    starts = files.select("part", "frame", F.coalesce(F.sum("n_read").over(in_part), F.lit(0)).alias("frame_start")).join(
         parts, "part").select("part", "frame", (F.col("part_start") + F.col("frame_start")).alias("frame_start"))
     rows = files.mapInPandas(
         documents, "part long, frame long, doc_id long, within long, n_tokens long, ids_crc32 long, ids binary")

@@ -262,7 +262,7 @@ def test_token_files_round_trip(spark, odd, scratch):
     from tokenizers import Tokenizer
 
     more = spark.createDataFrame([(20, "a  b\n\n c <|endoftext|> d "), (21, " x\ny\n")], "doc_id long, text string")
-    docs = odd.select("doc_id", "text").union(more)
+    docs = odd.select("doc_id", "text").union(more).union(more.where("doc_id = 20").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(2500)))).drop("n"))
     tokens.write_token_files(docs, scratch, tokenizer_file())
     got = tokens.read_token_files(spark, scratch).orderBy("start").collect()
     whole = Tokenizer.from_file(tokenizer_file())
