@@ -240,6 +240,16 @@ def test_language_model_counts_and_gain(spark, sf):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_scores_do_not_depend_on_the_words_sent(spark):
+    """Three long texts, in which an end is rarer than most words."""
+    rng = np.random.default_rng(0)
+    texts = [(i, " ".join(f"w{min(n, 900)}" for n in rng.geometric(0.01, 6_000))) for i in range(3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    few, many = ({r["doc_id"]: r["score"] for r in language_model.class_model_scores(
+        docs, every(), classes=4, frequent=50, sent_words=n).collect()} for n in (150, 10_000))
+    assert few.keys() == many.keys() and all(np.isclose(few[i], many[i], rtol=0, atol=1e-6) for i in few)
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(0)
     for n, top in itertools.product((1, 127, 128, 1000), (1, 2, 50_000, 2**32 - 1)):
