@@ -185,3 +185,7 @@ def rolling_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     return sales.frequent_product_sets(_lines(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.customer_cohorts(_orders(spark, folder))

@@ -17,18 +17,13 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import enrich_with_lookup
 from quarry.operators.ranking import top_n_per_group, with_position
+from quarry.plans.ratings import latest_ratings
 from quarry.session import fresh_path
 
 # Users and movies in a block.
 USERS, MOVIES = 2048, 4096
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """(user_id, movie_id, rating): each user's last rating of a movie, the highest if several are equally late."""
-    last = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("last"))
-    return last.select("user_id", "movie_id", F.col("last.rating").alias("rating"))
-
-
 def _numbered(ratings: DataFrame, key: str, name: str) -> DataFrame:
     """Every distinct ``key`` with a number from 0, as the model's ids are 32-bit integers."""
     distinct = ratings.select(key).distinct()

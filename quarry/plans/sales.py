@@ -1,4 +1,4 @@
-"""Sales analysis over orders and their lines: subtotals, active customers, and products that sell together.
+"""Sales analysis over orders and their lines: subtotals, active and returning customers, and products that sell together.
 
 Inputs are the raw tables; repeated rows count once, as in ``quarry.plans.retail``.
 """
@@ -66,6 +66,37 @@ def rolling_distinct_customers(orders: DataFrame, days: int = 30, precision: int
     return calendar.join(spread, "day", "left").select("day", F.coalesce("customers", F.lit(0)).alias("customers"))
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """(cohort, months_later, cohort_size, customers, share): how many customers of a first month ordered again in each later one.
+
+    A cohort holds the customers whose earliest order is of that month. Its rows run from its own month to the last
+    month of any order, with 0 for months in which none of them ordered. Orders without a customer or a date do not count.
+    """
+    # Months since year 0. A customer's months fit one row, so customers are shuffled once, as sets folded in each task.
+    month = F.substring("order_date", 1, 4).cast("int") * 12 + F.substring("order_date", 6, 2).cast("int") - 1
+    active = orders.where("customer_id is not null and order_date is not null").groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    counts = active.select(F.array_min("months").alias("first"), F.explode("months").alias("month")).groupBy("first", "month").agg(
+        F.count("*").alias("customers"))
+    last = counts.agg(F.max("month")).scalar()
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "customers"))).alias("found")
+    rows = counts.groupBy("first").agg(by_month).select("first", "found", F.explode(F.sequence("first", last)).alias("month"))
+    size, customers = F.col("found")[F.col("first")], F.coalesce(F.col("found")[F.col("month")], F.lit(0))
+    name = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return rows.select(name.alias("cohort"), (F.col("month") - F.col("first")).alias("months_later"), size.alias("cohort_size"),
+                       customers.alias("customers"), (customers / size).alias("share"))
+
+
+CUSTOMER_COHORTS_SQL = """WITH a AS (SELECT DISTINCT customer_id, CAST(order_date[1:7] || '-01' AS DATE) AS month FROM shop_orders
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, MIN(month) AS first FROM a GROUP BY customer_id),
+s AS (SELECT first, COUNT(*) AS n FROM f GROUP BY first),
+g AS (SELECT first, n, CAST(UNNEST(generate_series(first, (SELECT MAX(month) FROM a), INTERVAL 1 MONTH)) AS DATE) AS month FROM s),
+c AS (SELECT first, month, COUNT(*) AS n FROM a JOIN f USING (customer_id) GROUP BY first, month)
+SELECT strftime(g.first, '%Y-%m') AS cohort, CAST(date_diff('month', g.first, g.month) AS INTEGER) AS months_later, g.n AS cohort_size,
+  COALESCE(c.n, 0) AS customers, COALESCE(c.n, 0) / g.n AS share
+FROM g LEFT JOIN c ON c.first = g.first AND c.month = g.month"""
+
+
 def frequent_product_sets(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """(products, size, orders): every set of three or more products that at least ``min_orders`` orders hold.
 

@@ -1,10 +1,12 @@
-"""Recommendations for invented users whose taste is known."""
+"""Recommendations and similar movies for invented users whose taste is known."""
 
 import collections
+import itertools
 
 import numpy as np
 
 from quarry.plans import recommendations
+from quarry.plans.ratings import latest_ratings, similar_movies
 
 RATINGS = "user_id long, movie_id long, rating int, rated_at long"
 TITLES = "movie_id long, title string"
@@ -33,8 +35,35 @@ def test_groups_of_opposite_taste(spark, monkeypatch):
 def test_few_candidates_and_repeated_ratings(spark):
     rows = [(1, 1, 5, 1), (1, 1, 1, 2), (1, 1, 3, 2), (1, 2, 4, 1), (2, 1, 4, 1), (2, 1, 4, 1)]
     frame = spark.createDataFrame(rows, RATINGS)
-    assert sorted(map(tuple, recommendations.latest_ratings(frame).collect())) == [(1, 1, 3), (1, 2, 4), (2, 1, 4)]
+    assert sorted(map(tuple, latest_ratings(frame).collect())) == [(1, 1, 3), (1, 2, 4), (2, 1, 4)]
     titles = spark.createDataFrame([], TITLES)
     got = recommendations.movie_recommendations(frame, titles).collect()
     assert [(r["user_id"], r["rank"], r["movie_id"], r["title"]) for r in got] == [(2, 1, 2, None)]
     assert recommendations.movie_recommendations(frame.limit(0), titles).collect() == []
+
+
+def test_similar_movies_equal_a_plain_correlation(spark):
+    rng = np.random.default_rng(2)
+    own = {(u, m): int(rng.integers(1, 6)) for u in range(12) for m in rng.permutation(9)[:5].tolist()}
+    # Three more movies that only three more users rated: the second like the first, the third unrelated to both.
+    own |= {(20 + i, 20 + m): r for i, row in enumerate([(1, 2, 4), (3, 4, 1), (5, 6, 4)]) for m, r in enumerate(row)}
+    for turn in (lambda r: r, lambda r: 6 - r):
+        rows = [(u, m, turn(r), 5) for (u, m), r in own.items()]
+        frame = spark.createDataFrame([*rows, *rows[:20], (0, None, 3, 1), (None, 1, 3, 1), (1, 99, None, 1)], RATINGS)
+        found = similar_movies(frame, spark.createDataFrame([(3, "THREE")], TITLES)).collect()
+        got = {(r["movie_a"], r["movie_b"]): r for r in found}
+        assert len(got) == len(found)
+        n = 0
+        for a, b in itertools.combinations(sorted({m for _, m in own}), 2):
+            both = np.array([(own[u, a], own[u, b]) for u in range(30) if (u, a) in own and (u, b) in own], float)
+            if not len(both):
+                assert (a, b) not in got
+                continue
+            n, r = n + 1, got[a, b]
+            assert (r["raters"], r["title_a"], r["title_b"]) == (len(both), "THREE" if a == 3 else None, "THREE" if b == 3 else None)
+            if np.ptp(both, axis=0).min() == 0:
+                assert r["correlation"] is None
+            else:
+                assert abs(r["correlation"] - np.corrcoef(both.T)[0, 1]) < 1e-12
+        assert n == len(got)
+        assert (got[20, 21]["correlation"], got[20, 22]["correlation"]) == (1.0, 0.0)

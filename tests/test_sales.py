@@ -46,6 +46,15 @@ def test_active_customers_are_close_to_the_exact_number(spark, days):
         assert abs(r["customers"] - exact) <= 0.05 * exact
 
 
+def test_cohorts_have_no_gaps(spark):
+    days = [(1, "2023-11-30"), (1, "2024-02-01"), (1, "2024-02-09"), (2, "2023-11-01"), (3, "2024-01-05"), (None, "2024-09-01"), (4, None)]
+    orders = spark.createDataFrame([(i, d and f"{d} 00:00:00.0", c, "X") for i, (c, d) in enumerate([*days, days[0]])], ORDERS)
+    assert sorted(map(tuple, sales.customer_cohorts(orders).collect())) == [
+        ("2023-11", 0, 2, 2, 1.0), ("2023-11", 1, 2, 0, 0.0), ("2023-11", 2, 2, 0, 0.0), ("2023-11", 3, 2, 1, 0.5),
+        ("2024-01", 0, 1, 1, 1.0), ("2024-01", 1, 1, 0, 0.0)]
+    assert sales.customer_cohorts(orders.limit(0)).collect() == []
+
+
 def test_product_sets_equal_a_plain_count(spark):
     rng = np.random.default_rng(1)
     baskets = [set(rng.choice(8, rng.integers(0, 7), replace=False).tolist()) for _ in range(40)]
