@@ -43,8 +43,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by word frequency and by the class model."""
     docs = load_table(spark, folder, "documents")
-    out = language_model.class_model_scores(docs, id_remainder("doc_id", 7) != 2)
-    return out.withColumn("held_out", id_remainder("doc_id", 7) == 2)
+    held_out = id_remainder("doc_id", 7) == 2
+    out = language_model.class_model_scores(docs, ~held_out)
+    return out.select("doc_id", held_out.alias("held_out"), *out.columns[1:])
 
 
 def credentials(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,7 +229,7 @@ def test_language_model_counts_and_gain(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     learn = F.col("doc_id") % 4 != 0
     # A small shared vocabulary, so that many words take the joined path.
-    got = {r["doc_id"]: r for r in language_model.class_model_scores(docs, learn, sent_words=2_000).collect()}
+    got = {r["doc_id"]: r for r in language_model.class_model_scores(docs, learn, placed=1_000, sent_words=2_000).collect()}
     texts = {r["doc_id"]: (r["text"] or "").encode().lower().split() + [b"\n"] for r in docs.collect()}
     seen = Counter(w for i, t in texts.items() if i % 4 for w in t)
     room = np.log10(sum(seen.values()) + len(seen) + 1)
@@ -245,9 +245,39 @@ def test_scores_do_not_depend_on_the_words_sent(spark):
     rng = np.random.default_rng(0)
     texts = [(i, " ".join(f"w{min(n, 900)}" for n in rng.geometric(0.01, 6_000))) for i in range(3)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    few, many = ({r["doc_id"]: r["score"] for r in language_model.class_model_scores(
-        docs, every(), classes=4, frequent=50, sent_words=n).collect()} for n in (150, 10_000))
-    assert few.keys() == many.keys() and all(np.isclose(few[i], many[i], rtol=0, atol=1e-6) for i in few)
+    none, few, many = ({r["doc_id"]: r["score"] for r in language_model.class_model_scores(
+        docs, every(), classes=4, frequent=50, placed=100, sent_words=n).collect()} for n in (1, 150, 10_000))
+    assert none.keys() == few.keys() == many.keys()
+    assert all(np.allclose([none[i], few[i]], many[i], rtol=0, atol=1e-6) for i in few)
+
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_exchange_ends_where_no_move_helps(classes):
+    def likelihood(pairs, group):
+        member = np.eye(classes)[list(group)]
+        table = member.T @ pairs @ member
+        log = lambda x: (x * np.log(np.maximum(x, 1e-12))).sum()
+        return log(table) - log(table.sum(axis=0)) - log(table.sum(axis=1))
+
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        kind = rng.integers(0, classes, 7)
+        pairs = rng.poisson(np.where(kind[:, None] == kind, 2, 40)).astype(float)
+        found = language_model.exchange_classes(pairs, classes)
+        reached = likelihood(pairs, found)
+        assert all(likelihood(pairs, [*found[:i], c, *found[i + 1 :]]) <= reached + 1e-6 for i in range(7) for c in range(classes))
+
+
+def test_neighbours_decide_the_class_of_rarer_words(spark):
+    """Names and verbs take turns. Half of each are too rare for the exchange, and all words end alike."""
+    rng = np.random.default_rng(1)
+    word = lambda kind: f"{kind}{min(rng.geometric(0.08), 40)}xx"
+    texts = [" ".join(word("nv"[i % 2]) for i in range(40)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, "n30xx v30xx n30xx v30xx"), (-2, "n30xx n30xx v30xx v30xx")], "doc_id long, text string")
+    scores = {placed: {r["doc_id"]: r["score"] for r in language_model.class_model_scores(
+        docs, F.col("doc_id") >= 0, classes=3, frequent=10, placed=placed).collect()} for placed in (12, 1_000)}
+    gain = {placed: found[-1] - found[-2] for placed, found in scores.items()}
+    assert gain[1_000] > 1 > abs(gain[12])
 
 
 def test_blocks_round_trip():
