@@ -1,5 +1,7 @@
 """Tokenizers, line splitting and the index jobs on small hand-built files."""
 
+import pytest
+
 from quarry.functions.text import jvm_split, jvm_trim, text_lines
 from quarry.plans import logs, text
 
@@ -85,10 +87,19 @@ def test_file_lines_numbering(spark):
 
 
 def test_jvm_split_long_runs_and_separator_check(spark):
-    import pytest
 
     df = spark.createDataFrame([("a" + " " * 20000 + "b" + " " * 5000,)], "v string")
     assert df.select(jvm_split("v", r"\s+")).collect()[0][0] == ["a", "b"]
     for bad in ["ab", ".*", "(,)", ""]:
         with pytest.raises(ValueError):
             jvm_split("v", bad)
+
+
+def test_a_value_of_two_lines_is_not_written_as_two_rows(spark, scratch):
+    from quarry.sources.files import read_lines, write_lines
+
+    rows = spark.createDataFrame([("a b",), ("",), ("c\nd",)], "value string")
+    with pytest.raises(Exception, match="holds the line separator"):
+        write_lines(rows, f"{scratch}/failed")
+    write_lines(rows, f"{scratch}/other", line_sep="|")
+    assert sorted(r["value"] for r in read_lines(spark, f"{scratch}/other", "|").collect()) == ["", "a b", "c\nd"]
