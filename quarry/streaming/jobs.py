@@ -30,9 +30,9 @@ def _lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_line_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
 
 
-def _run(stream: DataFrame, paths: StreamPaths, mode: str, trigger: dict | None, show_rows: int, view=None):
+def _run(stream: DataFrame, paths: StreamPaths, mode: str, trigger: dict | None, show_rows: int, view=None, stored_by=()):
     """Run ``stream`` into the sink; returns its schema for reading the sink back."""
-    runner.run_to_folder(stream, paths.sink, paths.checkpoint, mode, trigger, show_rows, view=view)
+    runner.run_to_folder(stream, paths.sink, paths.checkpoint, mode, trigger, show_rows, view=view, stored_by=stored_by)
     return stream.schema
 
 
@@ -71,7 +71,7 @@ def stream_window_element_count(spark: SparkSession, paths: StreamPaths, batch:
     def view(new: DataFrame, elements: DataFrame) -> DataFrame:
         return words.touched_window_counts(new, elements, length, slide)
 
-    schema = _run(words.window_elements(lines, batch), paths, "update", trigger, show_rows, view)
+    schema = _run(words.window_elements(lines, batch), paths, "update", trigger, show_rows, view, ["day"])
     elements = runner.read_appended(spark, paths.sink, schema)
     return words.window_element_counts(elements, length, slide)
 

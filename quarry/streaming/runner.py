@@ -32,20 +32,24 @@ PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def folder_writer(sink: str, show_rows: int = 10, view: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
+def folder_writer(sink: str, show_rows: int = 10, view: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                  stored_by: Sequence[str] = ()):
     """A ``foreachBatch`` function: save the batch to its own folder, then print its first rows.
 
     The batch is computed once, by the write; the printed rows are read back
     from the saved folder. With ``view`` the printed rows are those of
-    ``view(batch, all batches so far)``.
+    ``view(batch, all batches so far)``. Columns in ``stored_by`` become folders
+    within the batch's own, so that a view reads only those it filters for.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{sink}/{BATCH}={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").partitionBy(*stored_by).parquet(path)
         if show_rows:
-            saved = batch.sparkSession.read.parquet(path)
-            shown = view(saved, batch.sparkSession.read.parquet(sink)) if view else saved
+            # A batch without rows may leave no file that tells the columns.
+            read = batch.sparkSession.read.schema(batch.schema)
+            saved = read.parquet(path)
+            shown = view(saved, read.parquet(sink)) if view else saved
             shown.show(show_rows, truncate=False)
 
     return write
@@ -68,7 +72,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "update",
                   trigger: dict | None = None, show_rows: int = 10, name: str | None = None,
-                  view: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                  view: Callable[[DataFrame, DataFrame], DataFrame] | None = None, stored_by: Sequence[str] = ()) -> StreamingQuery:
     """Start ``stream`` writing each micro-batch to ``sink`` with progress in ``checkpoint``.
 
     ``trigger`` defaults to a fixed processing-time interval; the call returns
@@ -79,7 +83,7 @@ def run_to_folder(stream: DataFrame, sink: str, checkpoint: str, output_mode: st
     trig = trigger or {"processingTime": "40 seconds"}
     use_rocksdb_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(folder_writer(sink, show_rows, view)).trigger(**trig))
+              .foreachBatch(folder_writer(sink, show_rows, view, stored_by)).trigger(**trig))
     if name:
         writer = writer.queryName(name)
     query = writer.start()

@@ -47,13 +47,14 @@ def sliding_word_counts(lines: DataFrame, length: str = "30 seconds", slide: str
 
 
 def window_elements(lines: DataFrame, batch: str = "10 seconds", ts: str = TS) -> DataFrame:
-    """(batch window, word, count): the elements of a per-batch word count.
+    """(batch window, word, count, day): the elements of a per-batch word count, and the day their window starts on.
 
     A common word is summed within each task first. On a stream in update mode
     an element comes again whenever its count changes.
     """
     counts = words(lines, ts).groupBy(F.window(ts, batch).alias("bw"), "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(F.col("bw.start").alias("batch_start"), F.col("bw.end").alias("batch_end"), "word", "count")
+    start = F.col("bw.start")
+    return counts.select(start.alias("batch_start"), F.col("bw.end").alias("batch_end"), "word", "count", F.to_date(start).alias("day"))
 
 
 def window_element_counts(elements: DataFrame, length: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
@@ -66,9 +67,15 @@ def window_element_counts(elements: DataFrame, length: str = "30 seconds", slide
 
 def touched_window_counts(batch: DataFrame, elements: DataFrame, length: str = "30 seconds",
                           slide: str = "10 seconds") -> DataFrame:
-    """The counts over all ``elements`` for those sliding windows in which ``batch`` has an element."""
+    """The counts over all ``elements`` for those sliding windows in which ``batch`` has an element.
+
+    Of ``elements``, only the days that these windows reach are read if they are stored by ``day``.
+    """
     touched = window_element_counts(batch, length, slide).select("window_start")
-    return window_element_counts(elements, length, slide).join(touched, "window_start", "left_semi").orderBy("window_start")
+    reach = F.expr(f"sequence(to_date(batch_start - interval {length}), to_date(batch_start + interval {length}))")
+    days = [r["day"] for r in batch.select(F.explode(reach).alias("day")).distinct().collect()]
+    near = elements.where(F.col("day").isin(days))
+    return window_element_counts(near, length, slide).join(touched, "window_start", "left_semi").orderBy("window_start")
 
 
 def event_time(value_col: str = "value", fallback: str = TS):

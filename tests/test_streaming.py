@@ -106,3 +106,26 @@ def test_empty_source_gives_empty_results(spark, scratch):
     paths = StreamPaths(f"{scratch}/src/*", f"{scratch}/chk2", f"{scratch}/sink2")
     out = jobs.stream_sliding_word_counts(spark, paths, trigger=once, show_rows=0)
     assert out.count() == 0 and out.columns == ["window_start", "window_end", "word", "count"]
+
+
+def test_a_late_batch_reads_only_the_days_of_its_windows(spark, scratch):
+    at = lambda days, seconds=0: T0 + datetime.timedelta(days=days, seconds=seconds)
+    rows = [(at(0, -5), "a"), (at(0, 5), "b c"), (at(5), "a"), (at(9), "a")]
+    store = lambda batch, n: words.window_elements(spark.createDataFrame(batch, LINES)).write.partitionBy("day").parquet(f"{scratch}/batch_id={n}")
+    store(rows, 0)
+    late = [(at(0, 7), "b d"), (at(9, 1), "e")]
+    store(late, 1)
+    new = words.window_elements(spark.createDataFrame(late, LINES))
+    # Made for the test: a damaged file on a day between those of the batch, which fails whoever reads it.
+    with open(f"{scratch.removeprefix('file:')}/batch_id=0/day=2026-03-07/part-damaged.parquet", "w") as file:
+        file.write("not a table")
+    got = words.touched_window_counts(new, spark.read.schema(new.schema).parquet(scratch)).collect()
+    everything = words.window_elements(spark.createDataFrame(rows + late, LINES))
+    touched = {r["window_start"] for r in words.window_element_counts(new).collect()}
+    assert as_set(got) == as_set(r for r in words.window_element_counts(everything).collect() if r["window_start"] in touched)
+
+
+def test_batches_without_words_can_be_shown(spark, scratch):
+    _write(spark, f"{scratch}/src", "b1", [(T0, None)])
+    got = jobs.stream_window_element_count(spark, _paths(scratch), trigger={"availableNow": True})
+    assert got.collect() == []
