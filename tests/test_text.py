@@ -87,7 +87,6 @@ def test_file_lines_numbering(spark):
 
 
 def test_jvm_split_long_runs_and_separator_check(spark):
-
     df = spark.createDataFrame([("a" + " " * 20000 + "b" + " " * 5000,)], "v string")
     assert df.select(jvm_split("v", r"\s+")).collect()[0][0] == ["a", "b"]
     for bad in ["ab", ".*", "(,)", ""]:
