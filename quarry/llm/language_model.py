@@ -3,8 +3,8 @@
 Every token belongs to a class. A text's probability is the product of the chances of each token's class after
 the class before it, and of the token within its class. Exchange clustering finds the classes from the most
 frequent words: they move one by one to the class that raises the likelihood of the training text most, until none
-moves. Every other word that occurs often enough then goes to the class that its neighbours speak for. Rare and
-unseen words share the class of their last two bytes, so every word has one.
+moves. Every other word that occurs often enough then goes to the class that its neighbours speak for, however many
+such words there are. Rare and unseen words share the class of their last two bytes, so every word has one.
 
 Word counts cover the whole corpus. Texts are cut into words twice, once to count them and once to store them as
 numbers; all later steps read the numbers. The counts of rare words reach the texts by a join.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import saved
+from quarry.session import fresh_path
 
 # The end of a text as a token; no word holds a line feed.
 END = b"\n"
@@ -66,7 +68,7 @@ class Numbers(dict):
         self.endings = {e: i for i, e in enumerate(endings)}
 
     def ending(self, token: bytes) -> int:
-        """The last place stands for all endings that are too rare for one of their own."""
+        """The last place stands for all endings that no rare word has."""
         return self.endings.get(token[-2:], len(self.endings))
 
     def __missing__(self, token: bytes) -> int:
@@ -145,18 +147,23 @@ def _group_pairs(coded: DataFrame, group: np.ndarray, groups: int) -> np.ndarray
     return np.bincount(rows["pair"], rows["n"], groups**2).reshape(groups, groups)
 
 
-def _placed_by_neighbours(coded: DataFrame, group: np.ndarray, between: np.ndarray, fixed: int) -> np.ndarray:
-    """``group`` with every item from number ``fixed`` on in the class that fits the classes beside it best.
+def _neighbour_fit(between: np.ndarray) -> np.ndarray:
+    """How well classes go together, from how often each follows each other one.
 
-    ``between`` counts how often each class follows each other one. The tasks count the classes before and after
-    every item; the counts of an item then meet in one task, which decides.
+    There is a row for each class before an item, then one for each class after it, and a column for each class it may take.
     """
-    classes, size = len(between), len(group)
-    shared = coded.sparkSession.sparkContext.broadcast(group)
     smooth = between + 0.5
     fit = np.log(smooth * smooth.sum() / smooth.sum(axis=1, keepdims=True) / smooth.sum(axis=0))
-    # A row for each class before an item, then one for each class after it; a column for each class it may take.
-    fit = np.vstack([fit, fit.T])
+    return np.vstack([fit, fit.T])
+
+
+def _placed_by_neighbours(coded: DataFrame, group: np.ndarray, fit: np.ndarray, fixed: int) -> np.ndarray:
+    """``group`` with every item from number ``fixed`` on in the class that fits the classes beside it best.
+
+    The tasks count the classes before and after every item; the counts of an item then meet in one task, which decides.
+    """
+    classes, size = fit.shape[1], len(group)
+    shared = coded.sparkSession.sparkContext.broadcast(group)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, total = shared.value, np.zeros(size * 2 * classes, np.int32)
@@ -183,6 +190,63 @@ def _placed_by_neighbours(coded: DataFrame, group: np.ndarray, between: np.ndarr
     return placed
 
 
+def _words_by_neighbours(coded: DataFrame, words: DataFrame, group: np.ndarray, fit: np.ndarray) -> DataFrame:
+    """(token, c, class) of every row of ``words`` (token, c), by the same rule as for items.
+
+    The words stay in Spark, so their number is not bounded by what a task or the driver holds.
+    """
+    classes = fit.shape[1]
+    shared = coded.sparkSession.sparkContext.broadcast(group)
+
+    def beside(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+        group = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), rows):
+                part = batch.iloc[start : start + rows]
+                sizes = part["items"].map(len).to_numpy() // 4
+                # The class before each item: every text starts after the end of another.
+                near = np.r_[group[0], group[np.frombuffer(b"".join(part["items"]), np.int32)], group[0]]
+                of_text = [np.frombuffer(at, np.int32) for at in part["at"]]
+                at = np.concatenate(of_text) + np.repeat(np.cumsum(sizes) - sizes, [len(a) for a in of_text])
+                tokens = np.fromiter(chain.from_iterable(part["rare"]), object)
+                yield pd.DataFrame({"token": np.repeat(tokens, np.concatenate(list(part["times"]))), "near": near[at] * classes + near[at + 2]})
+
+    @F.pandas_udf("int")
+    def best(cells: pd.Series, times: pd.Series) -> pd.Series:
+        total = np.zeros((len(cells), 2 * classes), np.int64)
+        for row, cell, n in zip(total, cells, times):
+            row[cell] = n
+        return pd.Series((total @ fit).argmax(axis=1))
+
+    seen = coded.where(F.size("rare") > 0).select("items", "rare", "times", "at").mapInPandas(beside, "token binary, near int")
+    sides = F.array(F.floor(F.col("near") / classes).cast("int"), F.col("near") % classes + classes)
+    cells = seen.join(words, "token").select("token", "c", F.explode(sides).alias("cell")).groupBy("token", "c", "cell").count()
+    listed = cells.groupBy("token", "c").agg(F.collect_list(F.struct("cell", "count")).alias("near"))
+    return listed.select("token", "c", best("near.cell", "near.count").alias("class"))
+
+
+def _with_classes(first: int, classes: int):
+    """A function of items and the places of rare words that gives the words which have a class the item ``first`` + class.
+
+    ``found`` holds the number of such a word among the text's rare words, times ``classes``, plus its class.
+    """
+
+    @F.pandas_udf("binary")
+    def renumber(items: pd.Series, times: pd.Series, at: pd.Series, found: pd.Series) -> pd.Series:
+        out = []
+        for item, n, places, pairs in zip(items, times, at, found):
+            if pairs is not None and len(pairs):
+                item, new = np.frombuffer(item, np.int32).copy(), np.full(len(n), -1)
+                new[pairs // classes] = pairs % classes
+                new = np.repeat(new, n)
+                item[np.frombuffer(places, np.int32)[new >= 0]] = first + new[new >= 0]
+                item = item.tobytes()
+            out.append(item)
+        return pd.Series(out, dtype=object)
+
+    return renumber
+
+
 def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, frequent: int = 500, endings: int = 500,
                        placed: int = 100_000, often: int = 5, sent_words: int = 200_000) -> DataFrame:
     """Scores of every row of ``docs`` (doc_id, text; other columns are ignored), learned from the rows ``learn`` selects.
@@ -192,9 +256,10 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
     perplexity. The end of a text counts as a token. A null text counts as empty, repeated rows give repeated
     results, and an empty table gives an empty result. With nothing to learn from, every token is unknown.
 
-    Exchange clustering moves the ``frequent`` most frequent words. Words seen ``often`` times or more, ``placed`` of
-    them at most, get a class of their own; the others share that of one of ``endings`` endings. ``sent_words`` bounds
-    the words whose counts the tasks hold and changes no result.
+    Exchange clustering moves the ``frequent`` most frequent words and the ``endings`` most frequent endings of rare
+    words. Every word seen ``often`` times or more then gets a class of its own; the others share that of their ending.
+    ``placed`` bounds the words whose neighbours the tasks count in memory and ``sent_words`` those whose counts they
+    hold; the rest go through joins, with the same results.
     """
     source = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = saved(token_counts(source.where("learn").select("text")))
@@ -203,9 +268,11 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
     # then nothing but the words taken.
     size = F.floor(8 * F.log2("c"))
     sizes = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True)
-    own_size = _size_limit(sizes, placed, often)
-    top = counts.where((size >= min(own_size, _size_limit(sizes, sent_words))) | (F.col("token") == F.lit(END))).select(
-        "token", "c", (size >= own_size).alias("own")).toPandas()
+    own_size, often_size = _size_limit(sizes, placed, often), int(8 * np.log2(often))
+    sent = (size >= own_size) | (size < often_size) & (size >= _size_limit(sizes, sent_words))
+    top = counts.where(sent | (F.col("token") == F.lit(END))).select("token", "c", (size >= own_size).alias("own")).toPandas()
+    # Words that get a class of their own too, but are too many for the tasks to hold.
+    more_words = any(often_size <= r["size"] < own_size for r in sizes)
     top["token"] = top["token"].map(bytes)
     if END not in set(top["token"]):
         top.loc[len(top)] = [END, 0, True]
@@ -214,23 +281,22 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
     top = top.assign(end=top["token"] == END).sort_values(["end", "own", "c", "token"], ascending=[False, False, False, True], ignore_index=True)
     own = int(top["own"].sum())
     # Rare words by ending: their occurrences and their number.
-    tails = (counts.where((size < own_size) & (F.col("token") != F.lit(END)))
+    tails = (counts.where((size < often_size) & (F.col("token") != F.lit(END)))
              .groupBy(F.expr("substring(token, greatest(length(token) - 1, 1), 2)").alias("tail"))
              .agg(F.sum("c").alias("c"), F.count("*").alias("v")).orderBy(F.desc("c"), "tail").toPandas())
     tails["tail"] = tails["tail"].map(bytes)
-    numbers = Numbers(top["token"].tolist(), tails["tail"].iloc[:endings].tolist())
+    numbers = Numbers(top["token"].tolist(), tails["tail"].tolist())
     n_endings = len(numbers.endings) + 1
     ending_of = np.array([numbers.ending(t) for t in top["token"]], np.int32)
     item_of = np.where(top["own"], np.arange(len(top)), own + ending_of).astype(np.int32)
     # Occurrences of each item. Within an ending, one more place is kept for all words never seen.
-    place = [numbers.ending(t) for t in tails["tail"]]
-    in_ending = np.bincount(place, tails["c"].to_numpy(float), n_endings)
+    in_ending = np.r_[tails["c"].to_numpy(float), 0]
     seen = np.r_[top["c"].to_numpy(float)[:own], in_ending]
-    room = np.log10(in_ending + np.bincount(place, tails["v"].to_numpy(float), n_endings) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, item_of, np.log10(top["c"].to_numpy(float) + 1), room))
+    room = np.log10(in_ending + np.r_[tails["v"].to_numpy(float), 0] + 1)
+    shared = docs.sparkSession.sparkContext.broadcast((numbers, item_of, np.log10(top["c"].to_numpy(float) + 1)))
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, item_of, logs, room = shared.value
+        numbers, item_of, logs = shared.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.iloc[at : at + 500], []
@@ -240,32 +306,64 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
                     rare = number < 0
                     sent = np.maximum(number, 0)
                     items = np.where(rare, own - 1 - number, item_of[sent])
-                    log, by_ending = np.where(rare, 0.0, logs[sent]), items >= own
-                    rest = Counter(tokens[i] for i in np.flatnonzero(rare))
-                    rows.append((len(tokens), int((~rare & (log > 0)).sum()), float(log.sum()),
-                                 float(log[by_ending].sum() - room[items[by_ending] - own].sum()),
-                                 items.astype(np.int32).tobytes(), list(rest), list(rest.values())))
-                out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "within", "items", "rare", "times"])
+                    log, spots = np.where(rare, 0.0, logs[sent]), np.flatnonzero(rare)
+                    rest, at_spots = Counter(tokens[i] for i in spots), b""
+                    if more_words:
+                        # The places of the first rare word, then those of the second, and so on.
+                        place = {t: i for i, t in enumerate(rest)}
+                        order = np.argsort([place[tokens[i]] for i in spots], kind="stable")
+                        at_spots = spots[order].astype(np.int32).tobytes()
+                    rows.append((len(tokens), int((~rare & (log > 0)).sum()), float(log.sum()), float(log[items >= own].sum()),
+                                 items.astype(np.int32).tobytes(), list(rest), list(rest.values()), at_spots))
+                out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "within", "items", "rare", "times", "at"])
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
                 yield out.assign(learn=part["learn"].array)
 
-    coded = saved(source.mapInPandas(code, "doc_id long, n_tokens long, known long, base double, within double, items binary, "
-                                           "rare array<binary>, times array<long>, learn boolean"))
+    # Kept as compressed files: a checkpoint would take several times the room for these lists.
+    spark = docs.sparkSession
+    path = fresh_path(spark, "coded-texts")
+    coded = (source.mapInPandas(code, "doc_id long, n_tokens long, known long, base double, within double, items binary, "
+                                           "rare array<binary>, times array<long>, at binary, learn boolean"))
+    coded.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/words", compression="zstd")
+    coded = spark.read.parquet(f"{path}/words")
     training = coded.where("learn")
     # For the exchange, all but the most frequent words are told by their endings.
-    moved = min(own, frequent + 1)
-    coarse = np.r_[np.arange(moved), moved + ending_of[moved:own], moved + np.arange(n_endings)].astype(np.int64)
-    pairs = _group_pairs(training, coarse, moved + n_endings)
+    moved, last = min(own, frequent + 1), min(n_endings - 1, endings)
+    coarse = np.r_[np.arange(moved), moved + np.minimum(np.r_[ending_of[moved:own], np.arange(n_endings)], last)].astype(np.int64)
+    pairs = _group_pairs(training, coarse, moved + last + 1)
     first = exchange_classes(pairs, classes)
     member = np.eye(classes)[first]
-    group = _placed_by_neighbours(training, first[coarse], member.T @ pairs @ member, moved)
-
-    between = _group_pairs(training, group, classes)
+    fit = _neighbour_fit(member.T @ pairs @ member)
+    group = _placed_by_neighbours(training, first[coarse], fit, moved)
     in_class = np.bincount(group, seen + 1, classes)
+    in_item = np.log10(seen + 1) - np.r_[np.zeros(own), room]
+    known = counts.withColumn("class", F.lit(None).cast("int"))
+    if more_words:
+        more = counts.where((size >= often_size) & (size < own_size) & (F.col("token") != F.lit(END)))
+        words = saved(_words_by_neighbours(training, more, first[coarse], fit))
+        known = counts.join(words.select("token", "class"), "token", "left")
+        for r in words.groupBy("class").agg(F.sum(F.col("c") + 1).alias("n")).collect():
+            in_class[r["class"]] += r["n"]
+        # One item for all such words of a class. What a word's own count adds to a score is part of ``more``.
+        group, in_item = np.r_[group, np.arange(classes)], np.r_[in_item, np.zeros(classes)]
+
+    # The counts of a text's rarer words join it, and their classes with them.
+    rare = coded.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("k", "r")).select(
+        "row", "k", F.col("r.rare").alias("token"), F.col("r.times").alias("times"))
+    joined = rare.join(known, "token").groupBy("row").agg(
+        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("more"),
+        *([F.collect_list(F.col("k") * F.lit(classes).cast("long") + F.col("class")).alias("found")] if more_words else []))
+    items = _with_classes(len(group) - classes, classes)("items", "times", "at", "found") if more_words else F.col("items")
+    coded.join(joined, "row", "left").select(
+        "doc_id", "learn", "n_tokens", items.alias("items"), (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        *((F.col(c) + F.coalesce("more", F.lit(0.0))).alias(c) for c in ("base", "within"))).write.parquet(f"{path}/classes", compression="zstd")
+    coded = spark.read.parquet(f"{path}/classes")
+    training = coded.where("learn")
+    between = _group_pairs(training, group, classes)
     # Class after class, smoothed with the share of the class itself.
     share = np.maximum(in_class, 1) / np.maximum(in_class, 1).sum()
     step = np.log10((between + 5 * share) / (between.sum(axis=1, keepdims=True) + 5))
-    model = docs.sparkSession.sparkContext.broadcast((group, step, np.log10((seen + 1) / in_class[group])))
+    model = docs.sparkSession.sparkContext.broadcast((group, step, in_item - np.log10(np.maximum(in_class, 1))[group]))
 
     @F.pandas_udf("double")
     def by_class(items: pd.Series) -> pd.Series:
@@ -275,16 +373,8 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
             out.append(float((step[group[before], group[part]] + item_in_class[part]).sum()))
         return pd.Series(out, dtype=float)
 
-    # What the tasks know of a text is kept; the counts of its rarer words join it below.
-    partly = coded.withColumn("row", F.monotonically_increasing_id())
-    rare = partly.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "row", F.col("r.rare").alias("token"), F.col("r.times").alias("times"))
-    joined = rare.join(counts, "token").groupBy("row").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("more"))
-    more, more_known = F.coalesce("more", F.lit(0.0)), F.coalesce("more_known", F.lit(0))
-    scored = partly.select("row", "doc_id", "n_tokens", "known", "base", (F.col("within") + by_class("items")).alias("model"))
-    return scored.join(joined, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + more_known).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
-        (F.col("model") + more).alias("score"),
-        F.pow(F.lit(10.0), -(F.col("model") + more) / F.col("n_tokens")).alias("perplexity"))
+    score = F.col("within") + F.col("by_class")
+    return coded.withColumn("by_class", by_class("items")).select(
+        "doc_id", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
+        score.alias("score"), F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"))

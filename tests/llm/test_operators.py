@@ -269,7 +269,9 @@ def test_exchange_ends_where_no_move_helps(classes):
 
 
 def test_neighbours_decide_the_class_of_rarer_words(spark):
-    """Names and verbs take turns. Half of each are too rare for the exchange, and all words end alike."""
+    """Names and verbs take turns. Half of each are too rare for the exchange, and all words end alike.
+
+    It makes no difference how many words the tasks hold."""
     rng = np.random.default_rng(1)
     word = lambda kind: f"{kind}{min(rng.geometric(0.08), 40)}xx"
     texts = [" ".join(word("nv"[i % 2]) for i in range(40)) for _ in range(400)]
@@ -277,7 +279,19 @@ def test_neighbours_decide_the_class_of_rarer_words(spark):
     scores = {placed: {r["doc_id"]: r["score"] for r in language_model.class_model_scores(
         docs, F.col("doc_id") >= 0, classes=3, frequent=10, placed=placed).collect()} for placed in (12, 1_000)}
     gain = {placed: found[-1] - found[-2] for placed, found in scores.items()}
-    assert gain[1_000] > 1 > abs(gain[12])
+    assert gain[1_000] > 1 and gain[12] > 1
+    assert all(np.isclose(scores[12][i], scores[1_000][i], rtol=0, atol=1e-6) for i in scores[12])
+
+
+def test_every_ending_has_its_own_place(spark):
+    """Rare words of two kinds, told by their endings alone, take turns; only one ending takes part in the exchange."""
+    kinds = [("ka", "ke", "ki"), ("to", "tu", "ty")]
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"{j}x{i}{rng.choice(kinds[j % 2])}" for j in range(20)) for i in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, "ake ato aki atu"), (-2, "ake aki ato atu")], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.class_model_scores(
+        docs, F.col("doc_id") >= 0, classes=3, frequent=10, endings=1).collect()}
+    assert got[-1] - got[-2] > 1
 
 
 def test_blocks_round_trip():
