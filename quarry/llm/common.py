@@ -74,12 +74,14 @@ def labelled_sample(labels: DataFrame, value: str, wanted: Column, per_value: in
     return parts[0].union(parts[1]).dropDuplicates(["doc_id"])
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray, l2: float = 1.0, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the caller adds a constant column if it wants one."""
+def logistic_fit(x: np.ndarray, y: np.ndarray, l2: float = 1.0, steps: int = 30, times: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method; the caller adds a constant column if it wants one.
+
+    A row counts as often as ``times`` says."""
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + l2 * np.eye(len(w)), x.T @ (y - p) - l2 * w)
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + l2 * np.eye(len(w)), x.T @ (times * (y - p)) - l2 * w)
         w += step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
         if np.abs(step).max() < 1e-6:
             break

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import decontamination, language_model, mixing, quality, secrets, simhash, tokens, toxicity, url_lists, vectors
-from quarry.llm.common import spanning_forest
+from quarry.llm.common import logistic_fit, spanning_forest
 from quarry.llm.components import connected_components
 from quarry.llm.jobs import QUALITY_MIX, tokenizer_file
 from quarry.llm.pieces import encode_texts
@@ -225,6 +225,17 @@ def test_held_out_accuracy(spark, sf):
     assert _scored(spark, sf, quality.quality_scores, "quality", fifth, 0.3) >= 0.97
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    """The weights are those of a plain fit over every pair, and the tasks' sums leave out no document."""
+    rng = np.random.default_rng(0)
+    label = (np.arange(300) % 5 > 0).astype(int)
+    x = rng.normal(size=(300, 3)) + 0.7 * label[:, None] * [1, 0, -1]
+    rows = spark.createDataFrame([(v.tolist(), int(y)) for v, y in zip(x, label)], "x array<double>, label int").repartition(3)
+    got = quality.preference_weights(rows, lambda v: v, 3, 0.1)
+    won = (x[label == 1][:, None] - x[label == 0]).reshape(-1, 3)
+    assert np.allclose(got, logistic_fit(won, np.ones(len(won)), times=np.full(len(won), 0.1)), atol=1e-3)
+
+
 def test_language_model_counts_and_gain(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     learn = F.col("doc_id") % 4 != 0
