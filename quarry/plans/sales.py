@@ -5,12 +5,12 @@ Inputs are the raw tables; repeated rows count once, as in ``quarry.plans.retail
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import as_double, money_sum
 from quarry.plans.retail import distinct_lines, distinct_orders
+from quarry.session import fresh_path
 
 # Levels of the revenue subtotals, by how many of category, product and month they leave out.
 LEVELS = {0: "month", 1: "product", 3: "category", 7: "total"}
@@ -100,16 +100,28 @@ FROM g LEFT JOIN c ON c.first = g.first AND c.month = g.month"""
 def frequent_product_sets(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """(products, size, orders): every set of three or more products that at least ``min_orders`` orders hold.
 
-    Orders are folded into prefix trees of their frequent products, one for each group of products, so sets are
-    grown only from sets that are frequent themselves.
+    Sets grow by one product at a time and within single orders: two sets of an order that differ in their last product
+    alone make the next larger one. Each step drops the sets that are not frequent and goes through the shared folder, so
+    rows are all that a task ever holds, and plans stay short.
     """
-    pairs = lines.select("order_id", "product_id").distinct()
-    baskets = pairs.groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
-    # A smaller order holds no set of three. The support is a share of the baskets, half an order below the limit.
-    baskets = baskets.where(F.size("items") > 2).select("items")
-    n = baskets.count()
-    if n < min_orders:
-        return lines.sparkSession.createDataFrame([], "products array<bigint>, size int, orders bigint")
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 2).select(
-        F.array_sort("items").alias("products"), F.size("items").alias("size"), F.col("freq").alias("orders"))
+    spark = lines.sparkSession
+    path = fresh_path(spark, "product-sets")
+    held = lines.where("product_id is not null").select("order_id", F.array("product_id").alias("products")).distinct()
+    size, kind = 1, "products array<bigint>"
+    while True:
+        counts = held.groupBy("products").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+        counts.write.parquet(f"{path}/sets/size={size}")
+        frequent = spark.read.schema(kind).parquet(f"{path}/sets/size={size}")
+        held.join(frequent, "products", "left_semi").select("order_id", "products").write.parquet(f"{path}/orders/size={size}")
+        kept = spark.read.schema(f"order_id long, {kind}").parquet(f"{path}/orders/size={size}")
+        if kept.isEmpty():
+            break
+        ends = kept.groupBy("order_id", F.slice("products", 1, size - 1).alias("start")).agg(
+            F.array_sort(F.collect_list(F.element_at("products", -1))).alias("ends"))
+        # An order of two products holds no set of three.
+        ends = ends.where(F.size("ends") > (2 if size == 1 else 1))
+        one = ends.select("order_id", "start", "ends", F.posexplode("ends").alias("i", "a"))
+        two = one.select("order_id", "start", "a", F.explode(F.expr("slice(ends, i + 2, size(ends))")).alias("b"))
+        held, size = two.select("order_id", F.concat("start", F.array("a", "b")).alias("products")), size + 1
+    found = spark.read.schema(f"{kind}, orders long, size int").parquet(f"{path}/sets")
+    return found.where("size > 2").select("products", "size", "orders")

@@ -8,6 +8,7 @@ import itertools
 import numpy as np
 import pytest
 
+from helpers import plan_text
 from quarry.operators import upsert
 from quarry.plans import sales, text
 
@@ -66,6 +67,13 @@ def test_product_sets_equal_a_plain_count(spark):
     assert sales.frequent_product_sets(spark.createDataFrame(lines[:4], LINES)).collect() == []
 
 
+def test_product_sets_are_kept_as_rows_of_files(spark):
+    """Their counts come from files in the shared folder, not from trees that a task holds."""
+    lines = spark.createDataFrame([(i, i // 4, i % 4, 1, 1.0) for i in range(16)], LINES)
+    found = sales.frequent_product_sets(lines)
+    assert found.count() == 5 and "FileScan parquet" in plan_text(found)
+
+
 def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     rows = [(1, "a", "m1"), (2, None, "m1"), (3, "c", "m2"), (4, "d", "m3"), (5, "e", "m4")]
     schema = "id long, value string, month string"
