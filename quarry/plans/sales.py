@@ -5,7 +5,7 @@ Inputs are the raw tables; repeated rows count once, as in ``quarry.plans.retail
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import as_double, money_sum
@@ -20,15 +20,30 @@ def revenue_rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     """Revenue, lines and orders by category, product and month, with the subtotals of every level and the total.
 
     ``level`` tells subtotals from groups whose category is unknown. All levels come from one pass over sums per
-    order, product and month, so a product on many lines is folded before anything is joined or repeated by level.
+    order, product and month. An order's rows are sorted once, and each tells whether it is the order's first in its
+    category and of all. Counting those counts the orders of every level, so no task keeps order ids, and only one row per
+    category, product and month is repeated by level.
     """
     month = F.substring("order_date", 1, 7)
     dated = distinct_lines(lines).join(distinct_orders(orders, "order_date"), "order_id")
     sums = dated.groupBy("order_id", "product_id", month.alias("month")).agg(money_sum("subtotal").alias("revenue"), F.count("*").alias("lines"))
     known = sums.join(products.select("product_id", "category_id"), "product_id", "left")
-    levels = known.rollup("category_id", "product_id", "month").agg(
-        F.grouping_id().alias("left_out"), as_double(F.sum("revenue")).alias("revenue"), F.sum("lines").alias("lines"),
-        F.count_distinct("order_id").alias("orders"))
+    of_order = Window.partitionBy("order_id").orderBy("category_id", "product_id", "month")
+    # Null for an order's first row, as a struct is never null itself.
+    before = F.lag(F.struct("category_id", "product_id")).over(of_order)
+    first = before.isNull()
+    in_category = first | ~before["category_id"].eqNullSafe(F.col("category_id"))
+    in_product = in_category | ~before["product_id"].eqNullSafe(F.col("product_id"))
+    marked = known.select("category_id", "product_id", "month", "revenue", "lines", first.alias("in_total"),
+                          in_category.alias("in_category"), in_product.alias("in_product"))
+    months = marked.groupBy("category_id", "product_id", "month").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.count("*").alias("in_month"),
+        *(F.count_if(c).alias(c) for c in ("in_product", "in_category", "in_total")))
+    left_out = F.grouping_id()
+    orders_of = F.when(left_out == 0, F.sum("in_month")).when(left_out == 1, F.sum("in_product")).when(
+        left_out == 3, F.sum("in_category")).otherwise(F.sum("in_total"))
+    levels = months.rollup("category_id", "product_id", "month").agg(
+        left_out.alias("left_out"), as_double(F.sum("revenue")).alias("revenue"), F.sum("lines").alias("lines"), orders_of.alias("orders"))
     names = F.create_map(*(F.lit(x) for pair in LEVELS.items() for x in pair))
     # With no lines at all there is no total either.
     return levels.where("lines > 0").select(names[F.col("left_out").cast("int")].alias("level"), "category_id", "product_id", "month",

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from helpers import plan_text
+from pyspark.sql import functions as F
 from quarry.operators import upsert
 from quarry.plans import sales, text
 
@@ -29,6 +30,23 @@ def test_subtotals_tell_unknown_products_from_totals(spark):
     assert sales.revenue_rollup(orders.limit(0), lines, products).collect() == []
 
 
+def test_subtotals_are_repeated_by_level_only_after_orders_are_folded(spark):
+    orders = spark.createDataFrame([(i, f"2024-0{i % 2 + 1}-01 00:00:00.0", 1, "X") for i in range(50)], ORDERS)
+    lines = spark.createDataFrame([(i, i % 60, i % 7, 1, 1.0) for i in range(400)], LINES)
+    products = spark.createDataFrame([(i, i % 2) for i in range(6)], "product_id long, category_id long")
+    found = sales.revenue_rollup(orders, lines, products)
+    known = [(None if i % 7 == 6 else i % 7 % 2, i % 7, f"2024-0{i % 60 % 2 + 1}", i % 60) for i in range(400) if i % 60 < 50]
+    for level, kept in {"total": 0, "category": 1, "product": 2, "month": 3}.items():
+        want = collections.defaultdict(set)
+        for row in known:
+            want[row[:kept]].add(row[3])
+        got = {tuple(r)[1 : 1 + kept]: r["orders"] for r in found.where(F.col("level") == level).collect()}
+        assert got == {group: len(ids) for group, ids in want.items()}
+    # What is repeated for every level has no order ids any more.
+    plan = plan_text(found)
+    assert "order_id" not in plan[plan.index("Expand") :].split("\n")[0]
+
+
 @pytest.mark.parametrize("days", [1, 30])
 def test_active_customers_are_close_to_the_exact_number(spark, days):
     rng = np.random.default_rng(0)
