@@ -224,7 +224,9 @@ def hero_triangles(links: DataFrame, names: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     path = fresh_path(spark, "triangles")
-    pairs = _node_pairs(links)
+    # Lines are cut into pairs once; all else reads the different pairs.
+    _node_pairs(links).distinct().write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
     _both_ways(pairs).distinct().write.parquet(f"{path}/links")
     both = spark.read.parquet(f"{path}/links")
     degrees = both.groupBy(F.col("a").alias("node_id")).agg(F.count("*").alias("neighbours"))

@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
+from helpers import plan_text
 from quarry.plans import graph
 
 LINES = "line_no long, value string"
@@ -61,3 +62,8 @@ def test_triangles_around_a_hub(spark):
     rows = graph.hero_triangles(*_tables(spark, lines)).collect()
     assert {r["node_id"]: (r["neighbours"], r["triangles"], r["clustering"]) for r in rows} == want and len(rows) == len(want)
     assert {r["node_id"]: r["name"] for r in rows if r["name"]} == {1: "ONE", 2: "TWO"}
+
+
+def test_triangles_cut_lines_once(spark):
+    """What is left to do for the result reads the names, but not the lines again."""
+    assert plan_text(graph.hero_triangles(*_tables(spark, ["1 2 3", "2 3"]))).count("Scan ExistingRDD") == 1
