@@ -7,17 +7,20 @@ moves. Every other word that occurs often enough then goes to the class that its
 such words there are. Rare and unseen words share the class of their last two bytes, so every word has one.
 
 Word counts cover the whole corpus. Texts are cut into words twice, once to count them and once to store them as
-numbers; all later steps read the numbers. The counts of rare words reach the texts by a join.
+numbers; all later steps read the numbers. The counts of rare words reach the texts by a join, for which each token of
+a text is cut down to its class.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,21 +127,26 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
     return own
 
 
-def _neighbours(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All items of some texts and the item before each. Every text ends with item 0, which also stands before the first."""
+def _neighbours(batches: Iterator[pd.DataFrame], rows: int = 500, kind: type = np.int32) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All items of some texts and the item before each. Every text ends with the same item, which also stands before the first."""
     for batch in batches:
         for at in range(0, len(batch), rows):
-            items = np.frombuffer(b"".join(batch["items"].iloc[at : at + rows]), np.int32)
-            yield np.r_[np.int32(0), items[:-1]], items
+            items = _unmarked(np.frombuffer(b"".join(batch["items"].iloc[at : at + rows]), kind))
+            yield np.roll(items, 1), items
 
 
-def _group_pairs(coded: DataFrame, group: np.ndarray, groups: int) -> np.ndarray:
+def _unmarked(items: np.ndarray) -> np.ndarray:
+    """Items of rare words, whose counts the tasks do not hold, are marked by the complement."""
+    return np.maximum(items, ~items)
+
+
+def _group_pairs(coded: DataFrame, group: np.ndarray, groups: int, kind: type = np.int32) -> np.ndarray:
     """How often an item of each group follows one of each other group. At most ``groups`` squared sums reach the driver."""
     shared = coded.sparkSession.sparkContext.broadcast(group)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, total = shared.value, np.zeros(groups**2, np.int64)
-        for before, items in _neighbours(batches):
+        for before, items in _neighbours(batches, kind=kind):
             np.add.at(total, group[before] * groups + group[items], 1)
         pair = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pair, "n": total[pair]})
@@ -157,34 +165,40 @@ def _neighbour_fit(between: np.ndarray) -> np.ndarray:
     return np.vstack([fit, fit.T])
 
 
-def _placed_by_neighbours(coded: DataFrame, group: np.ndarray, fit: np.ndarray, fixed: int) -> np.ndarray:
+def _placed_by_neighbours(coded: DataFrame, group: np.ndarray, fit: np.ndarray, fixed: int, parts: int = 2000) -> np.ndarray:
     """``group`` with every item from number ``fixed`` on in the class that fits the classes beside it best.
 
     The tasks count the classes before and after every item; the counts of an item then meet in one task, which decides.
+    They travel packed, every ``parts``-th item in one row: as rows of their own they would take several times the room.
     """
     classes, size = fit.shape[1], len(group)
     shared = coded.sparkSession.sparkContext.broadcast(group)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, total = shared.value, np.zeros(size * 2 * classes, np.int32)
+        group, total = shared.value, np.zeros((size, 2 * classes), np.int32)
         for before, items in _neighbours(batches):
-            np.add.at(total, items * np.int64(2 * classes) + group[before], 1)
-            np.add.at(total, before * np.int64(2 * classes) + classes + group[items], 1)
-        total[: fixed * 2 * classes] = 0
-        found = np.flatnonzero(total)
-        for at in range(0, len(found), 500_000):
-            part = found[at : at + 500_000]
-            yield pd.DataFrame({"item": part // (2 * classes), "side": part % (2 * classes), "n": total[part]})
+            np.add.at(total.reshape(-1), items * np.int64(2 * classes) + group[before], 1)
+            np.add.at(total.reshape(-1), before * np.int64(2 * classes) + classes + group[items], 1)
+        total[:fixed] = 0
+        rows = []
+        for part in range(min(parts, size)):
+            n = total[part::parts].ravel()
+            cell = np.flatnonzero(n)
+            rows.append((part, zlib.compress(np.r_[np.diff(cell, prepend=0), n[cell]].astype(np.int32).tobytes(), 1)))
+        yield pd.DataFrame(rows, columns=["part", "counts"])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, 2 * classes), np.int64)
         for batch in batches:
-            np.add.at(total, (batch["item"].to_numpy(), batch["side"].to_numpy()), batch["n"].to_numpy())
+            for part, counts in zip(batch["part"], batch["counts"]):
+                gaps, n = np.frombuffer(zlib.decompress(counts), np.int32).reshape(2, -1)
+                cell = np.cumsum(gaps)
+                total[part + parts * (cell // (2 * classes)), cell % (2 * classes)] += n
         item = np.flatnonzero(total.any(axis=1))
         yield pd.DataFrame({"item": item, "best": (total[item] @ fit).argmax(axis=1)})
 
-    counted = coded.select("items").mapInPandas(count, "item int, side int, n int")
-    found = counted.repartition("item").mapInPandas(place, "item int, best int").toPandas()
+    counted = coded.select("items").mapInPandas(count, "part int, counts binary")
+    found = counted.repartition("part").mapInPandas(place, "item int, best int").toPandas()
     placed = group.copy()
     placed[found["item"]] = found["best"]
     return placed
@@ -203,13 +217,10 @@ def _words_by_neighbours(coded: DataFrame, words: DataFrame, group: np.ndarray,
         for batch in batches:
             for start in range(0, len(batch), rows):
                 part = batch.iloc[start : start + rows]
-                sizes = part["items"].map(len).to_numpy() // 4
-                # The class before each item: every text starts after the end of another.
-                near = np.r_[group[0], group[np.frombuffer(b"".join(part["items"]), np.int32)], group[0]]
-                of_text = [np.frombuffer(at, np.int32) for at in part["at"]]
-                at = np.concatenate(of_text) + np.repeat(np.cumsum(sizes) - sizes, [len(a) for a in of_text])
-                tokens = np.fromiter(chain.from_iterable(part["rare"]), object)
-                yield pd.DataFrame({"token": np.repeat(tokens, np.concatenate(list(part["times"]))), "near": near[at] * classes + near[at + 2]})
+                items = np.frombuffer(b"".join(part["items"]), np.int32)
+                near = group[_unmarked(items)]
+                near = np.roll(near, 1) * classes + np.roll(near, -1)
+                yield pd.DataFrame({"token": np.fromiter(chain.from_iterable(part["rare"]), object), "near": near[items < 0]})
 
     @F.pandas_udf("int")
     def best(cells: pd.Series, times: pd.Series) -> pd.Series:
@@ -218,33 +229,46 @@ def _words_by_neighbours(coded: DataFrame, words: DataFrame, group: np.ndarray,
             row[cell] = n
         return pd.Series((total @ fit).argmax(axis=1))
 
-    seen = coded.where(F.size("rare") > 0).select("items", "rare", "times", "at").mapInPandas(beside, "token binary, near int")
+    seen = coded.where(F.size("rare") > 0).select("items", "rare").mapInPandas(beside, "token binary, near int")
     sides = F.array(F.floor(F.col("near") / classes).cast("int"), F.col("near") % classes + classes)
     cells = seen.join(words, "token").select("token", "c", F.explode(sides).alias("cell")).groupBy("token", "c", "cell").count()
     listed = cells.groupBy("token", "c").agg(F.collect_list(F.struct("cell", "count")).alias("near"))
     return listed.select("token", "c", best("near.cell", "near.count").alias("class"))
 
 
-def _with_classes(first: int, classes: int):
-    """A function of items and the places of rare words that gives the words which have a class the item ``first`` + class.
+def _class_steps(model: Broadcast, classes: int, kind: type):
+    """Two functions that turn the items of texts into classes, before and after the classes of rare words have joined them.
 
-    ``found`` holds the number of such a word among the text's rare words, times ``classes``, plus its class.
+    ``model`` holds the class of each item and what it adds to a score. The first function returns the
+    classes, still marked where a word is rare, the items of these words, and what the others add. The second one takes
+    the first two and ``found``: the place of a word among the text's rare words, times ``classes``, plus its own class.
+    Rare words without one keep the class of their item.
     """
 
-    @F.pandas_udf("binary")
-    def renumber(items: pd.Series, times: pd.Series, at: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for item, n, places, pairs in zip(items, times, at, found):
+    @F.pandas_udf("items binary, endings binary, added double")
+    def classed(items: pd.Series) -> pd.DataFrame:
+        (group, in_item), out = model.value, []
+        for item in items:
+            item = np.frombuffer(item, np.int32)
+            own, rare = group[_unmarked(item)], item < 0
+            out.append((np.where(rare, ~own, own).astype(kind).tobytes(), (~item[rare]).tobytes(), float(in_item[item[~rare]].sum())))
+        return pd.DataFrame(out, columns=["items", "endings", "added"])
+
+    @F.pandas_udf("items binary, added double")
+    def settled(items: pd.Series, endings: pd.Series, found: pd.Series) -> pd.DataFrame:
+        (_, in_item), out = model.value, []
+        for item, ending, pairs in zip(items, endings, found):
+            item, ending = np.frombuffer(item, kind), np.frombuffer(ending, np.int32)
+            own = _unmarked(item)
             if pairs is not None and len(pairs):
-                item, new = np.frombuffer(item, np.int32).copy(), np.full(len(n), -1)
+                new = np.full(len(ending), -1)
                 new[pairs // classes] = pairs % classes
-                new = np.repeat(new, n)
-                item[np.frombuffer(places, np.int32)[new >= 0]] = first + new[new >= 0]
-                item = item.tobytes()
-            out.append(item)
-        return pd.Series(out, dtype=object)
+                own[np.flatnonzero(item < 0)[new >= 0]] = new[new >= 0]
+                ending = ending[new < 0]
+            out.append((own.tobytes(), float(in_item[ending].sum())))
+        return pd.DataFrame(out, columns=["items", "added"])
 
-    return renumber
+    return classed, settled
 
 
 def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, frequent: int = 500, endings: int = 500,
@@ -306,16 +330,10 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
                     rare = number < 0
                     sent = np.maximum(number, 0)
                     items = np.where(rare, own - 1 - number, item_of[sent])
-                    log, spots = np.where(rare, 0.0, logs[sent]), np.flatnonzero(rare)
-                    rest, at_spots = Counter(tokens[i] for i in spots), b""
-                    if more_words:
-                        # The places of the first rare word, then those of the second, and so on.
-                        place = {t: i for i, t in enumerate(rest)}
-                        order = np.argsort([place[tokens[i]] for i in spots], kind="stable")
-                        at_spots = spots[order].astype(np.int32).tobytes()
+                    log = np.where(rare, 0.0, logs[sent])
                     rows.append((len(tokens), int((~rare & (log > 0)).sum()), float(log.sum()), float(log[items >= own].sum()),
-                                 items.astype(np.int32).tobytes(), list(rest), list(rest.values()), at_spots))
-                out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "within", "items", "rare", "times", "at"])
+                                 np.where(rare, ~items, items).astype(np.int32).tobytes(), [tokens[i] for i in np.flatnonzero(rare)]))
+                out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "within", "items", "rare"])
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
                 yield out.assign(learn=part["learn"].array)
 
@@ -323,7 +341,7 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
     spark = docs.sparkSession
     path = fresh_path(spark, "coded-texts")
     coded = (source.mapInPandas(code, "doc_id long, n_tokens long, known long, base double, within double, items binary, "
-                                           "rare array<binary>, times array<long>, at binary, learn boolean"))
+                                           "rare array<binary>, learn boolean"))
     coded.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/words", compression="zstd")
     coded = spark.read.parquet(f"{path}/words")
     training = coded.where("learn")
@@ -344,34 +362,30 @@ def class_model_scores(docs: DataFrame, learn: Column, classes: int = 40, freque
         known = counts.join(words.select("token", "class"), "token", "left")
         for r in words.groupBy("class").agg(F.sum(F.col("c") + 1).alias("n")).collect():
             in_class[r["class"]] += r["n"]
-        # One item for all such words of a class. What a word's own count adds to a score is part of ``more``.
-        group, in_item = np.r_[group, np.arange(classes)], np.r_[in_item, np.zeros(classes)]
 
-    # The counts of a text's rarer words join it, and their classes with them.
-    rare = coded.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("k", "r")).select(
-        "row", "k", F.col("r.rare").alias("token"), F.col("r.times").alias("times"))
+    # The counts of a text's rarer words join it, and their classes with them. What a word's own count adds to a score is
+    # part of ``more``.
+    rare = coded.select("row", F.posexplode("rare").alias("k", "token"))
     joined = rare.join(known, "token").groupBy("row").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("c") + 1)).alias("more"),
-        *([F.collect_list(F.col("k") * F.lit(classes).cast("long") + F.col("class")).alias("found")] if more_words else []))
-    items = _with_classes(len(group) - classes, classes)("items", "times", "at", "found") if more_words else F.col("items")
-    coded.join(joined, "row", "left").select(
-        "doc_id", "learn", "n_tokens", items.alias("items"), (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        *((F.col(c) + F.coalesce("more", F.lit(0.0))).alias(c) for c in ("base", "within"))).write.parquet(f"{path}/classes", compression="zstd")
+        F.count("*").alias("more_known"), F.sum(F.log10(F.col("c") + 1)).alias("more"),
+        F.collect_list(F.col("k") * F.lit(classes).cast("long") + F.col("class")).alias("found"))
+    kind = np.min_scalar_type(-classes)
+    classed, settled = _class_steps(spark.sparkContext.broadcast((group, in_item)), classes, kind)
+    texts = coded.select("row", "doc_id", "learn", "n_tokens", "known", "base", "within", classed("items").alias("own"))
+    more = F.coalesce("more", F.lit(0.0))
+    texts.join(joined, "row", "left").withColumn("all", settled("own.items", "own.endings", "found")).select(
+        "doc_id", "learn", "n_tokens", "all.items", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("base") + more).alias("base"), (F.col("within") + more + F.col("own.added") + F.col("all.added")).alias("within"),
+    ).write.parquet(f"{path}/classes", compression="zstd")
     coded = spark.read.parquet(f"{path}/classes")
-    training = coded.where("learn")
-    between = _group_pairs(training, group, classes)
+    between = _group_pairs(coded.where("learn"), np.arange(classes), classes, kind)
     # Class after class, smoothed with the share of the class itself.
     share = np.maximum(in_class, 1) / np.maximum(in_class, 1).sum()
-    step = np.log10((between + 5 * share) / (between.sum(axis=1, keepdims=True) + 5))
-    model = docs.sparkSession.sparkContext.broadcast((group, step, in_item - np.log10(np.maximum(in_class, 1))[group]))
+    step = np.log10((between + 5 * share) / (between.sum(axis=1, keepdims=True) + 5)) - np.log10(np.maximum(in_class, 1))
 
     @F.pandas_udf("double")
     def by_class(items: pd.Series) -> pd.Series:
-        group, step, item_in_class = model.value
-        out = []
-        for before, part in _neighbours([pd.DataFrame({"items": items})], rows=1):
-            out.append(float((step[group[before], group[part]] + item_in_class[part]).sum()))
-        return pd.Series(out, dtype=float)
+        return pd.Series([float(step[pair].sum()) for pair in _neighbours([pd.DataFrame({"items": items})], 1, kind)], dtype=float)
 
     score = F.col("within") + F.col("by_class")
     return coded.withColumn("by_class", by_class("items")).select(

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from quarry.llm.common import logistic_fit, spanning_forest
 from quarry.llm.components import connected_components
 from quarry.llm.jobs import QUALITY_MIX, tokenizer_file
 from quarry.llm.pieces import encode_texts
+from quarry.session import shared_dir
 
 DOCS = "doc_id long, text string, row string, bins int, score double, key string"
 
@@ -294,6 +296,32 @@ def test_neighbours_decide_the_class_of_rarer_words(spark):
     assert all(np.isclose(scores[12][i], scores[1_000][i], rtol=0, atol=1e-6) for i in scores[12])
 
 
+def test_texts_meet_their_rare_words_as_classes(spark):
+    """Each token of a stored text takes less than a byte then, however many words there are. The texts are made up."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 3_000, 400)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("coded-texts-*"))
+    language_model.class_model_scores(docs, every(), classes=10, frequent=100, placed=1_000)
+    (made,) = set(folder.glob("coded-texts-*")) - before
+    assert sum(f.stat().st_size for f in made.glob("classes/*.parquet")) < 300 * 401
+
+
+def test_placed_items_do_not_depend_on_how_counts_are_packed(spark):
+    rng = np.random.default_rng(4)
+    texts = [(np.r_[rng.integers(1, 60, 50), 0].astype(np.int32).tobytes(),) for _ in range(100)]
+    coded = spark.createDataFrame(texts, "items binary").repartition(3)
+    group, fit = rng.integers(0, 4, 60), rng.normal(size=(8, 4))
+    counts = np.zeros((60, 8))
+    for items in (np.frombuffer(t[0], np.int32) for t in texts):
+        np.add.at(counts, (items, group[np.r_[0, items[:-1]]]), 1)
+        np.add.at(counts, (np.r_[0, items[:-1]], 4 + group[items]), 1)
+    best = np.r_[group[:5], (counts @ fit).argmax(axis=1)[5:]]
+    for parts in (1, 7, 2_000):
+        assert (language_model._placed_by_neighbours(coded, group, fit, 5, parts) == best).all()
+
+
 def test_every_ending_has_its_own_place(spark):
     """Rare words of two kinds, told by their endings alone, take turns; only one ending takes part in the exchange."""
     kinds = [("ka", "ke", "ki"), ("to", "tu", "ty")]
